@@ -8,10 +8,22 @@ plan the silver job writes, so each result grows with the input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from skyway import schema as S
+
+from skyway.plans import analytics as A
 from skyway.plans import gold as G
+from skyway.plans import models as M
+from skyway.plans import network as N
+from skyway.plans import pipeline as P
+from skyway.plans import raw_reports as R
+from skyway.plans import runs as RL
 from skyway.plans import silver as SV
+from skyway.plans import upsert as U
+from skyway.session import new_run_dir
+from skyway.sources import lake as L
 from skyway.sources import tables as T
 
 
@@ -83,3 +95,290 @@ def delay_cause_share(spark: SparkSession, folder: str) -> DataFrame:
 def overall_delay_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Overall mean delays and minutes recovered in the air."""
     return G.overall_delay_summary(silver(spark, folder))
+
+
+# Analytics, network and models over silver.
+
+def on_time_rate_by_airline(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of arrived flights per airline less than 15 minutes late."""
+    return A.on_time_rate_by_airline(silver(spark, folder))
+
+def airport_departure_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean departure delay and taxi-out per origin with at least 10 departures."""
+    return A.airport_departure_delay(silver(spark, folder))
+
+def airline_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Flights, cancellations and mean delays per airline and month."""
+    return A.airline_monthly_trend(silver(spark, folder))
+
+def daily_delay_series(spark: SparkSession, folder: str) -> DataFrame:
+    """National daily flights, cancellations and mean delays."""
+    return A.daily_delay_series(silver(spark, folder))
+
+def rolling_7day_delay_by_airline(spark: SparkSession, folder: str) -> DataFrame:
+    """Trailing seven-day mean arrival delay per airline and day."""
+    return A.rolling_7day_delay_by_airline(silver(spark, folder))
+
+def route_cancellation_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Cancellation rate per route with at least 10 flights."""
+    return A.route_cancellation_rates(silver(spark, folder))
+
+def delay_cause_by_airline(spark: SparkSession, folder: str) -> DataFrame:
+    """Delay minutes and shares by cause for each airline."""
+    return A.delay_cause_by_airline(silver(spark, folder))
+
+def cancellation_code_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Cancelled flights per airline and reason code."""
+    return A.cancellation_code_breakdown(silver(spark, folder))
+
+def diverted_rate_by_airline(spark: SparkSession, folder: str) -> DataFrame:
+    """Diversion rate per airline."""
+    return A.diverted_rate_by_airline(silver(spark, folder))
+
+def air_recovery_by_airline(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean departure delay recovered in the air per airline."""
+    return A.air_recovery_by_airline(silver(spark, folder))
+
+def worst_day_per_airline(spark: SparkSession, folder: str) -> DataFrame:
+    """Each airline's worst day by mean arrival delay."""
+    return A.worst_day_per_airline(silver(spark, folder))
+
+def top_routes_per_airline(spark: SparkSession, folder: str) -> DataFrame:
+    """Each airline's three worst routes by mean arrival delay."""
+    return A.top_routes_per_airline(silver(spark, folder))
+
+def busiest_airports(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 airports with the most departures plus arrivals."""
+    return A.busiest_airports(silver(spark, folder))
+
+def weekday_delay_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Flights and mean arrival delay by weekday."""
+    return A.weekday_delay_profile(silver(spark, folder))
+
+def hourly_departure_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean departure delay by scheduled departure hour."""
+    return A.hourly_departure_delay(silver(spark, folder))
+
+def taxi_out_by_airport(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and maximum taxi-out per origin airport."""
+    return A.taxi_out_by_airport(silver(spark, folder))
+
+def arrival_delay_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Arrival delays in 15-minute buckets."""
+    return A.arrival_delay_histogram(silver(spark, folder))
+
+def airline_rank_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Dense rank of airlines within each month by mean arrival delay."""
+    return A.airline_rank_by_month(silver(spark, folder))
+
+def cumulative_delay_by_airline(spark: SparkSession, folder: str) -> DataFrame:
+    """Running total of arrival-delay minutes per airline."""
+    return A.cumulative_delay_by_airline(silver(spark, folder))
+
+def delay_anomaly_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Airline days more than three standard deviations above normal."""
+    return A.delay_anomaly_days(silver(spark, folder))
+
+def approx_distinct_routes_by_airline(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch estimate of distinct routes per airline."""
+    return A.approx_distinct_routes_by_airline(silver(spark, folder))
+
+def delay_percentiles_by_airline(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate arrival-delay percentiles per airline."""
+    return A.delay_percentiles_by_airline(silver(spark, folder))
+
+def stratified_sample_by_airline(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeatable one-percent per-row sample of silver."""
+    return A.stratified_sample_by_airline(silver(spark, folder))
+
+def airline_code_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Carrier codes used with more than one carrier name."""
+    return A.airline_code_conflicts(silver(spark, folder))
+
+def route_distance_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Routes whose flights report more than one distance."""
+    return A.route_distance_conflicts(silver(spark, folder))
+
+def airport_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Flight-weighted PageRank of airports."""
+    return N.airport_rank(silver(spark, folder))
+
+def airport_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected parts of the route network."""
+    return N.airport_components(silver(spark, folder))
+
+def hub_reachability_hops(spark: SparkSession, folder: str) -> DataFrame:
+    """Fewest legs from the busiest departure airport."""
+    return N.hub_reachability_hops(silver(spark, folder))
+
+def arrival_delay_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Arrival-delay predictions for later months."""
+    return M.arrival_delay_model(silver(spark, folder))
+
+def cancellation_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Cancellation probabilities for later months."""
+    return M.cancellation_model(silver(spark, folder))
+
+def silver_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver's data-quality rules with violation counts."""
+    return R.silver_validation(silver(spark, folder))
+
+
+# Reports over the raw lines and upload headers.
+
+def parse_flight_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct flight-date texts and their parsed dates."""
+    return R.parse_flight_dates(T.flight_records(spark, folder))
+
+def numeric_parse_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per numeric raw column: present, parsed, failed and absent values."""
+    return R.numeric_parse_report(T.flight_records(spark, folder))
+
+def column_null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL, blank and distinct counts of every raw column."""
+    return R.column_null_profile(T.flight_records(spark, folder))
+
+def upload_lag_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows by days between flight date and upload date."""
+    return R.upload_lag_distribution(T.flight_records(spark, folder))
+
+def late_corrections_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Flights reported by more than one upload."""
+    return R.late_corrections_report(T.flight_records(spark, folder))
+
+def duplicate_lines_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per upload file: lines and exactly repeated lines."""
+    return R.duplicate_lines_report(T.flight_records(spark, folder))
+
+def normalize_column_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Normalised header names of every upload and whether two collide."""
+    return R.normalize_column_names(T.uploads(spark, folder))
+
+
+def check_upload_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each upload header compared with the expected flight columns."""
+    return R.check_upload_headers(T.uploads(spark, folder))
+
+
+def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw lines silver drops for a missing or malformed key, with the reason."""
+    return SV.quarantined_rows(T.flight_records(spark, folder))
+
+
+def cleaning_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounting of every raw line in one silver build."""
+    return R.cleaning_report(T.flight_records(spark, folder), T.uploads(spark, folder))
+
+
+def dedup_keep_first(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned flights keyed on the carrier code, earliest report kept."""
+    return SV.dedup_keep_first(T.flight_records(spark, folder), T.uploads(spark, folder))
+
+
+# The run log.
+
+def current_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """One current row per run of the refresh job."""
+    return RL.current_runs(T.run_events(spark, folder))
+
+
+def run_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Per job name: runs by status, durations and whether any failed."""
+    return RL.run_health(RL.current_runs(T.run_events(spark, folder)))
+
+
+def stuck_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs without a terminal record."""
+    return RL.stuck_runs(RL.current_runs(T.run_events(spark, folder)))
+
+
+def failure_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Failed runs per job name, error and cause kind."""
+    return RL.failure_reasons(RL.current_runs(T.run_events(spark, folder)))
+
+
+# Lake jobs. Each call works in a fresh folder under the cluster's shared
+# checkpoint folder and returns what it wrote, read back.
+
+def _built_silver(spark: SparkSession, folder: str, run: str) -> str:
+    silver_path = f"{run}/silver/flights"
+    P.bronze_to_silver(T.flight_records(spark, folder), T.uploads(spark, folder), silver_path,
+                       quarantine_path=f"{run}/silver/quarantine")
+    return silver_path
+
+
+def bronze_to_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """Build, validate and write partitioned silver; returns it as stored."""
+    run = new_run_dir(spark, "bronze_to_silver")
+    return L.read_silver(spark, _built_silver(spark, folder, run)).select(*S.SILVER_COLUMNS)
+
+
+def silver_to_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """Build silver, then publish the five gold tables; one row per table."""
+    run = new_run_dir(spark, "silver_to_gold")
+    return P.silver_to_gold(spark, _built_silver(spark, folder, run), f"{run}/gold")
+
+
+def refresh_lake(spark: SparkSession, folder: str) -> DataFrame:
+    """Logged full rebuild; returns the run-log records of the run."""
+    run = new_run_dir(spark, "refresh_lake")
+    paths = P.LakePaths(raw=T.table_path(folder, "flight_records"), silver=f"{run}/silver/flights",
+                        gold=f"{run}/gold", run_log=f"{run}/run_log", quarantine=f"{run}/silver/quarantine")
+    return P.refresh_lake(spark, T.flight_records(spark, folder), T.uploads(spark, folder), paths,
+                          pipeline_name="flight-lake-refresh")
+
+
+def register_lake_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Register silver and gold in the catalog; rows and partitions per table."""
+    run = new_run_dir(spark, "catalog")
+    silver_path = _built_silver(spark, folder, run)
+    P.silver_to_gold(spark, silver_path, f"{run}/gold").collect()
+    return P.register_lake_catalog(spark, "flight_lake", silver_path, f"{run}/gold", location=f"{run}/catalog")
+
+
+def write_silver_partitioned(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per flight-date partition of silver as written and read back."""
+    run = new_run_dir(spark, "silver_write")
+    stored = L.read_silver(spark, _built_silver(spark, folder, run))
+    return stored.groupBy("year", "month", "day").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def compact_silver_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver rewritten partitioned by month; rows and days per month."""
+    run = new_run_dir(spark, "compact")
+    return P.compact_silver(spark, _built_silver(spark, folder, run), f"{run}/silver_monthly/flights")
+
+
+def scan_partition(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver rows of 2023-01-01, read through the partition columns only."""
+    run = new_run_dir(spark, "scan")
+    stored = L.read_silver(spark, _built_silver(spark, folder, run))
+    return stored.where(L.partition_filter({"year": 2023, "month": 1, "day": 1})).select(*S.SILVER_COLUMNS)
+
+
+def scan_footprint(spark: SparkSession, folder: str) -> DataFrame:
+    """Partitions, files and bytes of a whole scan against a one-day scan."""
+    run = new_run_dir(spark, "footprint")
+    stored = L.read_silver(spark, _built_silver(spark, folder, run))
+    parts = S.SILVER_PARTITIONS
+    whole = L.scan_footprint(stored, "all", parts)
+    one = L.scan_footprint(stored.where(L.partition_filter({"year": 2023, "month": 1, "day": 1})), "one_day", parts)
+    both = whole.unionByName(one)
+    all_bytes = F.max(F.when(F.col("scan") == "all", F.col("bytes"))).over(Window.partitionBy())
+    return both.withColumn("saved_pct", F.coalesce(
+        F.round((1 - F.col("bytes") / all_bytes) * 100, 2), F.lit(0.0)))
+
+
+def preview_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """Any ten stored silver rows."""
+    run = new_run_dir(spark, "preview")
+    return L.read_silver(spark, _built_silver(spark, folder, run)).select(*S.SILVER_COLUMNS).limit(10)
+
+
+def silver_upsert_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver maintained by merging each upload in arrival order."""
+    run = new_run_dir(spark, "upsert")
+    stored = U.silver_upsert_latest(spark, T.flight_records(spark, folder), T.uploads(spark, folder),
+                                    f"{run}/silver/flights", f"{run}/silver/_merged_uploads",
+                                    f"{run}/staging/raw_by_upload")
+    return stored.select(*S.SILVER_COLUMNS)
