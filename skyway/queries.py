@@ -24,6 +24,10 @@ from skyway.plans import silver as SV
 from skyway.plans import upsert as U
 from skyway.session import new_run_dir
 from skyway.sources import lake as L
+from skyway.streaming import alerts as SAL
+from skyway.streaming import arrivals as SA
+from skyway.streaming import flights as SF
+from skyway.streaming import runner as ST
 from skyway.sources import tables as T
 
 
@@ -382,3 +386,45 @@ def silver_upsert_latest(spark: SparkSession, folder: str) -> DataFrame:
                                     f"{run}/silver/flights", f"{run}/silver/_merged_uploads",
                                     f"{run}/staging/raw_by_upload")
     return stored.select(*S.SILVER_COLUMNS)
+
+
+# Streams. Each reads the given table as a file stream, processes all that
+# is available, and returns its sink table.
+
+def streaming_upload_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly volume of objects landing in the raw tree, kept by a stream."""
+    run = new_run_dir(spark, "upload_volume")
+    stream = ST.stream_table(spark, folder, "uploads", T.uploads(spark, folder).schema)
+    return SA.run_upload_volume(stream, f"{run}/sink", f"{run}/checkpoint")
+
+
+def streaming_airline_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-airline delay averages over a stream of raw lines, first report per flight."""
+    run = new_run_dir(spark, "airline_delay")
+    stream = ST.stream_table(spark, folder, "flight_records", T.flight_records(spark, folder).schema)
+    return SF.run_airline_delay(spark, stream, T.uploads(spark, folder), f"{run}/state", f"{run}/checkpoint")
+
+
+def streaming_silver_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver kept current by merging streamed uploads."""
+    run = new_run_dir(spark, "silver_stream")
+    stream = ST.stream_table(spark, folder, "flight_records", T.flight_records(spark, folder).schema)
+    return SF.run_silver_upsert(spark, stream, T.uploads(spark, folder), f"{run}/silver/flights",
+                                f"{run}/silver/_merged_uploads", f"{run}/checkpoint")
+
+
+def failure_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """One alert per failed run, raised as run-log records stream in."""
+    run = new_run_dir(spark, "alerts")
+    stream = ST.stream_table(spark, folder, "run_events", T.run_events(spark, folder).schema)
+    return SAL.run_failure_alerts(spark, stream, f"{run}/current", f"{run}/delivered", f"{run}/checkpoint")
+
+
+def refresh_on_arrival(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild silver and gold when new data files arrive; the files taken in."""
+    run = new_run_dir(spark, "on_arrival")
+    paths = P.LakePaths(raw=T.table_path(folder, "flight_records"), silver=f"{run}/silver/flights",
+                        gold=f"{run}/gold", run_log=f"{run}/run_log", quarantine=f"{run}/silver/quarantine")
+    stream = ST.stream_table(spark, folder, "uploads", T.uploads(spark, folder).schema)
+    return SA.refresh_on_arrival(spark, stream, T.flight_records(spark, folder), T.uploads(spark, folder),
+                                 paths, f"{run}/intake", f"{run}/checkpoint")
