@@ -178,3 +178,43 @@ def overall_delay_summary(silver: DataFrame) -> DataFrame:
         rounded(F.col("_arr")).alias("avg_arr_delay"),
         rounded(F.col("_dep") - F.col("_arr")).alias("recovered_min"),
     )
+
+
+def bi_dashboard_extract(silver: DataFrame) -> DataFrame:
+    """Long-format feed of the dashboard's measures: `panel, label, value`.
+
+    Panels: overall flights, mean delays and cancellation rate; mean arrival
+    delay and cancellation rate per airline; each cause's share of delay
+    minutes; mean arrival delay per month; the 20 worst routes. Everything
+    comes from one GROUPING SETS pass over silver, checkpointed once (it is
+    small) so the six panels do not recompute it.
+    """
+    m = gold_measures(silver).checkpoint()
+    whole = _grain(m, _ALL)
+    overall = whole.select(F.inline(F.array(
+        F.struct(F.lit("flights").alias("label"), F.col("_flights").cast("double").alias("value")),
+        F.struct(F.lit("avg_dep_delay").alias("label"), rounded(F.col("_avg_dep")).alias("value")),
+        F.struct(F.lit("avg_arr_delay").alias("label"), rounded(F.col("_avg_arr")).alias("value")),
+        F.struct(F.lit("cancellation_rate_pct").alias("label"),
+                 pct(F.col("_cancelled"), F.col("_flights")).alias("value")),
+    ))).withColumn("panel", F.lit("overall"))
+    airlines = avg_delay_by_airline(m).select(
+        F.lit("airline_avg_arr_delay").alias("panel"), F.col("airline").alias("label"),
+        F.col("avg_arr_delay").alias("value"))
+    cancels = cancellation_by_airline(m).select(
+        F.lit("airline_cancellation_rate_pct").alias("panel"), F.col("airline").alias("label"),
+        F.col("cancellation_rate_pct").alias("value"))
+    causes = delay_cause_share(delay_cause_breakdown(m)).select(
+        F.lit("delay_cause_share_pct").alias("panel"), F.col("delay_cause").alias("label"),
+        F.col("share_pct").alias("value"))
+    months = monthly_delay_trend(m).select(
+        F.lit("month_avg_arr_delay").alias("panel"), F.col("month").cast("string").alias("label"),
+        F.col("avg_arr_delay").alias("value"))
+    routes = most_delayed_routes(m).select(
+        F.lit("route_avg_arr_delay").alias("panel"), F.concat_ws("-", "origin", "dest").alias("label"),
+        F.col("avg_arr_delay").alias("value"))
+    parts = [overall.select("panel", "label", "value"), airlines, cancels, causes, months, routes]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

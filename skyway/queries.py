@@ -428,3 +428,8 @@ def refresh_on_arrival(spark: SparkSession, folder: str) -> DataFrame:
     stream = ST.stream_table(spark, folder, "uploads", T.uploads(spark, folder).schema)
     return SA.refresh_on_arrival(spark, stream, T.flight_records(spark, folder), T.uploads(spark, folder),
                                  paths, f"{run}/intake", f"{run}/checkpoint")
+
+
+def bi_dashboard_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """The business dashboard's measures as one long table."""
+    return G.bi_dashboard_extract(silver(spark, folder))

@@ -25,6 +25,10 @@ from skyway import schema as S
 MAX_FIELDS = 64
 
 _FIELDS = [f"_c{i}" for i in range(MAX_FIELDS)]
+
+# Marker the CSV parser returns for a quoted empty field, so it can be told
+# apart from an unquoted empty field (NULL) and restored as empty text.
+_QUOTED_EMPTY = "\u0001quoted-empty\u0001"
 _WS_EDGES = r"^\s+|\s+$"
 
 
@@ -48,6 +52,8 @@ def csv_options(multi_line: bool = False) -> dict[str, str]:
         "multiLine": str(multi_line).lower(),
         "mode": "PERMISSIVE",
         "encoding": "UTF-8",
+        "nullValue": "",
+        "emptyValue": _QUOTED_EMPTY,
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
     }
@@ -83,7 +89,10 @@ def bind_by_header(lines: DataFrame, columns: list[str] = S.RAW_COLUMNS) -> Data
         "_file", *[c for c in lines.columns if c not in _FIELDS and c != "_file"],
         F.array(*[F.col(c) for c in _FIELDS]).alias("_fields"))
     joined = data.join(headers, on="_file", how="inner")
-    bound = {c: F.when(F.col(f"_p_{c}") > 0, F.try_element_at("_fields", F.col(f"_p_{c}"))) for c in columns}
+    bound = {}
+    for c in columns:
+        value = F.try_element_at("_fields", F.col(f"_p_{c}"))
+        bound[c] = F.when(F.col(f"_p_{c}") > 0, F.when(value == _QUOTED_EMPTY, F.lit("")).otherwise(value))
     return joined.withColumns(bound).drop("_fields", *[f"_p_{c}" for c in columns])
 
 
