@@ -64,10 +64,23 @@ def survivor_order(latest: bool, non_key: Sequence[str]) -> list[Column]:
     return arrival + [F.col(c).asc_nulls_last() for c in non_key]
 
 
-def cleaned_flights(raw: DataFrame, uploads: DataFrame) -> DataFrame:
-    """Typed raw lines with a complete key and default flags, with arrival time."""
-    df = typed_flights(with_arrival(raw, uploads))
-    df = drop_null_keys(df, S.FLIGHT_KEY)
+def cleaned_flights(raw: DataFrame, uploads: DataFrame, partition_keys: Sequence[str] = S.FLIGHT_KEY) -> DataFrame:
+    """Typed raw lines with a complete key and default flags, with arrival time.
+
+    Only the key columns are typed before the rows are hash-partitioned on
+    `partition_keys`; the other numeric columns are parsed after that
+    exchange, so the parsing runs in every shuffle partition instead of in
+    however few tasks the input files allow. A window or aggregate on the same
+    keys reuses this partitioning without another shuffle.
+    """
+    df = with_raw_columns(with_arrival(raw, uploads))
+    df = df.withColumns({"fl_date": parse_iso_date("fl_date"), "fl_number": parse_number("fl_number", "float")})
+    # Float keys are normalised inside window and aggregate keys, so the
+    # partitioning uses the text and date keys only; a subset of the window
+    # keys satisfies its distribution and no second exchange is planned.
+    spread = [F.col(k) for k in partition_keys if k != "fl_number"]
+    df = drop_null_keys(df, S.FLIGHT_KEY).repartition(*spread)
+    df = df.withColumns({c: parse_number(c, "float") for c in S.NUMERIC_COLUMNS if c != "fl_number"})
     return fill_defaults(df, S.FLAG_DEFAULTS)
 
 
@@ -118,7 +131,7 @@ def dedup_keep_first(raw: DataFrame, uploads: DataFrame) -> DataFrame:
     NULL carrier codes compare equal, and two carrier names sharing a code
     collapse into one row.
     """
-    clean = cleaned_flights(raw, uploads)
+    clean = cleaned_flights(raw, uploads, S.CODE_KEY)
     kept = dedup_flights(clean, S.CODE_KEY, latest=False)
     return add_date_parts(kept).select(*S.RAW_COLUMNS, *S.SILVER_PARTITIONS)
 

@@ -6,6 +6,7 @@ import datetime as dt
 import math
 
 import duckdb
+import pandas as pd
 
 from skyway import schema as S
 
@@ -75,15 +76,21 @@ def assert_same_rows(spark_df, duck_rel_df, cols=None):
     """Compare a Spark result with a pandas frame from DuckDB as multisets."""
     cols = cols or [c for c in spark_df.columns if c != "ingestion_timestamp"]
     got = as_multiset([r.asDict() for r in spark_df.collect()], cols)
+    date_cols = {f.name for f in spark_df.schema.fields if f.dataType.typeName() == "date"}
     exp_records = duck_rel_df.to_dict("records")
     for r in exp_records:
         for k, v in r.items():
-            if hasattr(v, "item"):
-                r[k] = v.item()
+            if v is not None and not hasattr(v, "tolist") and not isinstance(v, (list, tuple)) and pd.isna(v):
+                r[k] = None
+                continue
+            if hasattr(v, "tolist"):
+                r[k] = v = v.tolist()
+            elif hasattr(v, "item"):
+                r[k] = v = v.item()
             if isinstance(v, float) and math.isnan(v):
                 r[k] = None
             if hasattr(v, "to_pydatetime"):
-                r[k] = v.to_pydatetime().date() if k == "fl_date" else v.to_pydatetime()
+                r[k] = v.to_pydatetime().date() if k in date_cols else v.to_pydatetime()
     exp = as_multiset(exp_records, cols)
     assert len(got) == len(exp)
     assert got == exp
