@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the analytics, raw reports and run-log
+"""Independent SQL (DuckDB dialect) for the analytics, raw reports and run-log
 queries. Tests run these over the same Parquet tables and compare results."""
 
 from __future__ import annotations
@@ -153,7 +153,7 @@ SELECT month, {round2('avg(arr_delay)')} AS avg_arr_delay, {round2('avg(dep_dela
        CAST(count(fl_number) AS BIGINT) AS total_flights
 FROM silver GROUP BY month""")
 
-DEDUP_KEEP_FIRST_REFERENCE_SQL = DEDUP_KEEP_FIRST_SQL
+DEDUP_KEEP_FIRST_CHECK_SQL = DEDUP_KEEP_FIRST_SQL
 
 # Reports over the raw lines.
 

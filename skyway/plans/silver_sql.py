@@ -1,6 +1,6 @@
-"""Reference SQL (DuckDB dialect) for silver and the gold tables.
+"""Independent SQL (DuckDB dialect) for silver and the gold tables.
 
-Tests run these over the same Parquet tables, registered as views under
+The tests run these over the same Parquet tables, registered as views under
 their names, and compare the results with the Spark queries. Rounding goes
 through decimal text so halves round away from zero as Spark's `round` does.
 """

@@ -1,4 +1,4 @@
-"""Gold tables: hand-made cases and comparison with reference SQL."""
+"""Gold tables: hand-made cases and comparison with independent SQL."""
 
 import datetime as dt
 
@@ -81,7 +81,7 @@ def test_flight_totals_balance(spark, sf001):
     ("most_delayed_routes", SQ.MOST_DELAYED_ROUTES_SQL),
     ("monthly_delay_trend", SQ.MONTHLY_DELAY_TREND_SQL),
 ])
-def test_gold_matches_reference_sql(spark, sf001, name, sql):
+def test_gold_matches_independent_sql(spark, sf001, name, sql):
     assert_same_rows(getattr(Q, name)(spark, sf001), duck(sf001).execute(sql).df())
 
 

@@ -115,7 +115,7 @@ def test_validation_rules(spark):
     assert rep["cancelled_with_air_time"]["violations"] == 1
 
 
-def test_silver_matches_reference_sql(spark, sf001):
+def test_silver_matches_independent_sql(spark, sf001):
     from skyway import queries as Q
     from skyway.plans.silver_sql import SILVER_FLIGHTS_SQL
     from tests.helpers import assert_same_rows, duck
