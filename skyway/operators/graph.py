@@ -21,7 +21,7 @@ def _with_scalar(df: DataFrame, scalar: DataFrame) -> DataFrame:
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_iter: int = 500) -> DataFrame:
+             max_iter: int = 500, check_every: int = 5) -> DataFrame:
     """Weighted PageRank.
 
     `vertices` has column `id`; `edges` has `src`, `dst`, `weight`. Each
@@ -29,8 +29,9 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
     in-edges + mass of vertices without out-edges / N)`; ranks sum to 1.
     Each step joins the ranks to the edges once and aggregates contributions
     and the dangling mass together; the mass reaches every vertex through a
-    broadcast one-row aggregate. Stops when the L1 change of a step is below
-    `tol`.
+    broadcast one-row aggregate. Every step is checkpointed so the plan stays
+    one step deep; every `check_every` steps the L1 change of the last step is
+    measured, and iteration stops once it is below `tol`.
     """
     n = vertices.count()
     out = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
@@ -42,7 +43,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
     has_out = out.select(F.col("src").alias("id"), F.lit(True).alias("_has_out"))
     ranks = vertices.select("id").join(has_out, on="id", how="left").select(
         "id", F.coalesce("_has_out", F.lit(False)).alias("_has_out"), F.lit(1.0 / n).alias("rank")).checkpoint()
-    for _ in range(max_iter):
+    for i in range(1, max_iter + 1):
         j = ranks.join(trans, ranks["id"] == trans["src"])
         contrib = F.coalesce(F.col("rank") * F.col("_p"), F.lit(0.0))
         dangling = F.when(F.col("_p").isNull() & ~F.col("_has_out"), F.col("rank")).otherwise(0.0)
@@ -56,10 +57,11 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
             (F.lit((1 - damping) / n) + damping * (F.col("_in") + F.col("_dangling") / n)).alias("rank"),
             "_prev")
         step = step.checkpoint()
-        delta = step.agg(F.sum(F.abs(F.col("rank") - F.col("_prev")))).first()[0]
         ranks = step.drop("_prev")
-        if delta is None or delta < tol:
-            break
+        if i % check_every == 0:
+            delta = step.agg(F.sum(F.abs(F.col("rank") - F.col("_prev")))).first()[0]
+            if delta is None or delta < tol:
+                break
     return ranks.select("id", "rank")
 
 
