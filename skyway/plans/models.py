@@ -75,19 +75,25 @@ def arrival_delay_model(silver: DataFrame) -> DataFrame:
         F.col("predicted_arr_delay").cast("double"))
 
 
-def cancellation_model(silver: DataFrame) -> DataFrame:
-    """Probability that each test flight is cancelled, from schedule facts only."""
-    df = _schedule_features(silver).withColumn("_label", F.col("cancelled").cast("double"))
-    numeric = ["_distance", "_crs_elapsed", "_dep_hour", "_arr_hour", "_weekday"]
-    imputed = [f"{c}_i" for c in numeric]
+def cancellation_model(silver: DataFrame, categories: tuple[str, ...] = ("_carrier",), reg: float = 0.01) -> DataFrame:
+    """Probability that each test flight is cancelled, from schedule facts only.
+
+    The carrier is the schedule fact that separates cancellation rates; its
+    name is trimmed and lower-cased so padded or upper-cased spellings pool
+    with the carrier they belong to. Airport one-hots overfit on small
+    training sets and are left out by default; pass `categories` to add them.
+    """
+    df = _schedule_features(silver).withColumns({
+        "_label": F.col("cancelled").cast("double"),
+        "_carrier": F.lower(F.trim("airline")),
+    })
     pipeline = Pipeline(stages=[
-        Imputer(inputCols=numeric, outputCols=imputed, strategy="mean"),
-        *_encoders(_CATEGORIES),
-        VectorAssembler(inputCols=imputed + [f"_{c}_vec" for c in _CATEGORIES], outputCol="_features"),
+        *_encoders(list(categories)),
+        VectorAssembler(inputCols=[f"_{c}_vec" for c in categories], outputCol="_features"),
         LogisticRegression(featuresCol="_features", labelCol="_label", probabilityCol="_prob",
-                           regParam=0.01, maxIter=50),
+                           regParam=reg, maxIter=100),
     ])
-    keep = ["fl_date", "airline", "fl_number", "origin", "dest", "cancelled", "_label", *numeric]
+    keep = ["fl_date", "airline", "fl_number", "origin", "dest", "cancelled", "_label", *categories]
     train, test = split_by_date(df.select(*keep).checkpoint())
     model = pipeline.fit(train)
     return model.transform(test).select(

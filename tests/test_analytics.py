@@ -112,5 +112,10 @@ def test_models_meet_their_bars(spark, sf001):
     r = scored.agg(F.sqrt(F.avg((F.col("arr_delay") - F.col("predicted_arr_delay")) ** 2)).alias("model"),
                    F.sqrt(F.avg((F.col("arr_delay") - F.coalesce("m", F.lit(0.0))) ** 2)).alias("base")).first()
     assert r["model"] <= 0.8 * r["base"]
-    probs = Q.cancellation_model(spark, sf001).collect()
-    assert all(0 <= p["p_cancelled"] <= 1 for p in probs)
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    probs = Q.cancellation_model(spark, sf001).cache()
+    assert probs.filter((F.col("p_cancelled") < 0) | (F.col("p_cancelled") > 1)).count() == 0
+    auc = BinaryClassificationEvaluator(rawPredictionCol="p_cancelled", labelCol="cancelled").evaluate(probs)
+    mean_p, rate = probs.agg(F.avg("p_cancelled"), F.avg("cancelled")).first()
+    assert auc >= 0.55 and abs(mean_p - rate) <= 0.5 * rate
