@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from skyway import schema as S
 from skyway.functions.parsing import is_number_text, parse_iso_date, parse_number
 from skyway.operators.quality import FATAL, WARNING, Rule, rule_report
-from skyway.plans.silver import labelled_rows, with_raw_columns
+from skyway.plans.silver import silver_frame, with_raw_columns
 
 _WS_EDGES = r"^\s+|\s+$"
 
@@ -159,15 +159,29 @@ def silver_validation(silver: DataFrame) -> DataFrame:
 
 def cleaning_report(raw: DataFrame, uploads: DataFrame) -> DataFrame:
     """Account for every raw row: loaded, dropped for a NULL key, dropped as a
-    duplicate, kept, and the kept rows' rule violations."""
-    labelled = labelled_rows(raw, uploads)
-    kept = F.col("_status") == "kept"
-    return labelled.agg(
-        F.count(F.lit(1)).alias("loaded"),
-        F.count_if(F.col("_status") == "null_key").alias("dropped_null_key"),
-        F.count_if(F.col("_status") == "duplicate").alias("dropped_duplicate"),
-        F.count_if(kept).alias("kept"),
-        F.count_if(kept & (F.col("cancelled") == 1) & (F.col("air_time") > 0)).alias("warnings"),
-        F.count_if(kept & (F.col("distance") < 0)).alias("negative_distance"),
-    )
+    duplicate, kept, and the kept rows' rule violations.
 
+    Two skew-safe aggregates, combined into one row: a narrow pass over the
+    raw lines counts loaded and keyless rows; silver (whose dedup drops
+    repeats map-side) gives the kept rows and their violations.
+    """
+    typed = with_raw_columns(raw).select(
+        parse_iso_date("fl_date").alias("fl_date"), "airline",
+        parse_number("fl_number").alias("fl_number"), "origin", "dest")
+    null_key = F.lit(False)
+    for k in S.FLIGHT_KEY:
+        null_key = null_key | F.col(k).isNull()
+    loaded = typed.agg(
+        F.count(F.lit(1)).alias("loaded"), F.count_if(null_key).alias("dropped_null_key"),
+        F.lit(0).cast("long").alias("kept"), F.lit(0).cast("long").alias("warnings"),
+        F.lit(0).cast("long").alias("negative_distance"))
+    kept = silver_frame(raw, uploads).agg(
+        F.lit(0).cast("long").alias("loaded"), F.lit(0).cast("long").alias("dropped_null_key"),
+        F.count(F.lit(1)).alias("kept"),
+        F.count_if((F.col("cancelled") == 1) & (F.col("air_time") > 0)).alias("warnings"),
+        F.count_if(F.col("distance") < 0).alias("negative_distance"))
+    both = loaded.unionByName(kept).agg(*[F.sum(c).cast("long").alias(c) for c in loaded.columns])
+    return both.select(
+        "loaded", "dropped_null_key",
+        (F.col("loaded") - F.col("dropped_null_key") - F.col("kept")).alias("dropped_duplicate"),
+        "kept", "warnings", "negative_distance")

@@ -64,23 +64,16 @@ def survivor_order(latest: bool, non_key: Sequence[str]) -> list[Column]:
     return arrival + [F.col(c).asc_nulls_last() for c in non_key]
 
 
-def cleaned_flights(raw: DataFrame, uploads: DataFrame, partition_keys: Sequence[str] = S.FLIGHT_KEY) -> DataFrame:
+def cleaned_flights(raw: DataFrame, uploads: DataFrame) -> DataFrame:
     """Typed raw lines with a complete key and default flags, with arrival time.
 
-    Only the key columns are typed before the rows are hash-partitioned on
-    `partition_keys`; the other numeric columns are parsed after that
-    exchange, so the parsing runs in every shuffle partition instead of in
-    however few tasks the input files allow. A window or aggregate on the same
-    keys reuses this partitioning without another shuffle.
+    Parsing happens in the scan stage, before any shuffle, so the dedup
+    window that follows can drop duplicate reports map-side (Spark plans a
+    partial group limit before the exchange): a flight key repeated across a
+    large share of the input then reaches the shuffle at most once per task.
     """
-    df = with_raw_columns(with_arrival(raw, uploads))
-    df = df.withColumns({"fl_date": parse_iso_date("fl_date"), "fl_number": parse_number("fl_number", "float")})
-    # Float keys are normalised inside window and aggregate keys, so the
-    # partitioning uses the text and date keys only; a subset of the window
-    # keys satisfies its distribution and no second exchange is planned.
-    spread = [F.col(k) for k in partition_keys if k != "fl_number"]
-    df = drop_null_keys(df, S.FLIGHT_KEY).repartition(*spread)
-    df = df.withColumns({c: parse_number(c, "float") for c in S.NUMERIC_COLUMNS if c != "fl_number"})
+    df = typed_flights(with_arrival(raw, uploads))
+    df = drop_null_keys(df, S.FLIGHT_KEY)
     return fill_defaults(df, S.FLAG_DEFAULTS)
 
 
@@ -131,7 +124,7 @@ def dedup_keep_first(raw: DataFrame, uploads: DataFrame) -> DataFrame:
     NULL carrier codes compare equal, and two carrier names sharing a code
     collapse into one row.
     """
-    clean = cleaned_flights(raw, uploads, S.CODE_KEY)
+    clean = cleaned_flights(raw, uploads)
     kept = dedup_flights(clean, S.CODE_KEY, latest=False)
     return add_date_parts(kept).select(*S.RAW_COLUMNS, *S.SILVER_PARTITIONS)
 
@@ -162,27 +155,3 @@ def quarantined_rows(raw: DataFrame) -> DataFrame:
         "source_file", *[F.col(f"_raw_{k}").alias(k) if k in S.FLIGHT_KEY else F.col(k) for k in S.RAW_COLUMNS],
         "reason",
     )
-
-
-def labelled_rows(raw: DataFrame, uploads: DataFrame) -> DataFrame:
-    """Every raw line with `_status` of 'null_key', 'duplicate' or 'kept'.
-
-    Lines with a NULL key are spread over the window by a hash of the whole
-    line, so a flood of keyless junk does not collapse into one task.
-    """
-    df = typed_flights(with_arrival(raw, uploads))
-    df = fill_defaults(df, S.FLAG_DEFAULTS)
-    null_key = F.lit(False)
-    for k in S.FLIGHT_KEY:
-        null_key = null_key | F.col(k).isNull()
-    df = df.withColumn("_null_key", null_key)
-    salt = F.when(F.col("_null_key"), F.xxhash64(*[F.col(c) for c in df.columns]))
-    non_key = [c for c in S.RAW_COLUMNS if c not in S.FLIGHT_KEY]
-    w = Window.partitionBy(*S.FLIGHT_KEY, salt).orderBy(*survivor_order(True, non_key))
-    rank = F.row_number().over(w)
-    status = (
-        F.when(F.col("_null_key"), F.lit("null_key"))
-        .when(rank == 1, F.lit("kept"))
-        .otherwise(F.lit("duplicate"))
-    )
-    return df.withColumn("_status", status)
