@@ -37,16 +37,17 @@ def bronze_to_silver(raw: DataFrame, uploads: DataFrame, silver_path: str, at: d
                      quarantine_path: str | None = None) -> SilverResult:
     """Clean raw lines into silver, validate, and replace silver at `silver_path`.
 
-    Silver is computed once and checkpointed into the shared folder, so the
-    rules and the write read the same rows without recomputing the shuffle,
-    and a lost executor does not redo it. A fatal rule raises before anything
+    Silver is computed once, laid out by flight date and checkpointed into
+    the shared folder, so the rules and the write read the same rows without
+    recomputing the shuffle, the write needs no second shuffle, and a lost
+    executor does not redo it. A fatal rule raises before anything
     is written, leaving the previous silver intact; warnings keep their rows.
     Rows dropped for a bad key go to `quarantine_path` when given.
     """
     at = at or SV.run_stamp()
-    silver = SV.silver_frame(raw, uploads, at).checkpoint()
+    silver = L.rebalanced(SV.silver_frame(raw, uploads, at), S.SILVER_PARTITIONS).checkpoint()
     violations = enforce(silver, silver_rules())
-    L.write_partitioned(silver, silver_path, S.SILVER_PARTITIONS)
+    L.write_partitioned(silver, silver_path, S.SILVER_PARTITIONS, rebalance=False)
     if quarantine_path:
         SV.quarantined_rows(raw).write.mode("overwrite").parquet(quarantine_path)
     return SilverResult(silver_path, violations, at)

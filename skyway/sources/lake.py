@@ -8,16 +8,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_partitioned(df: DataFrame, path: str, by: list[str], max_records_per_file: int = 5_000_000) -> None:
+def rebalanced(df: DataFrame, by: list[str]) -> DataFrame:
+    """`df` laid out for a partitioned write: few tasks per partition value,
+    hot values split, small ones packed (adaptive REBALANCE)."""
+    return df.hint("rebalance", *by)
+
+
+def write_partitioned(df: DataFrame, path: str, by: list[str], max_records_per_file: int = 5_000_000,
+                      rebalance: bool = True) -> None:
     """Replace the whole data set at `path` with `df`, partitioned by `by`.
 
     A REBALANCE on the partition columns lets adaptive execution pack each
     partition value into few files and split a hot one across several tasks,
     instead of one task writing a file per date it happens to hold. Files are
     Snappy-compressed and capped at `max_records_per_file` rows. Static
-    overwrite removes partitions whose dates are gone.
+    overwrite removes partitions whose dates are gone. Pass `rebalance=False`
+    when `df` is already laid out by `rebalanced`.
     """
-    (df.hint("rebalance", *by).write.mode("overwrite")
+    out = rebalanced(df, by) if rebalance else df
+    (out.write.mode("overwrite")
      .option("partitionOverwriteMode", "static")
      .option("compression", "snappy")
      .option("maxRecordsPerFile", max_records_per_file)
