@@ -31,6 +31,29 @@ def group_means(df: DataFrame, keys: Sequence[str], means: Mapping[str, str], co
     return df.groupBy(*keys).agg(*aggs)
 
 
+def group_rate(df: DataFrame, keys: Sequence[str], flag: str, count_col: str = "total_flights",
+               sum_col: str = "total_flagged", rate_col: str = "rate_pct", count_of: str = "fl_number") -> DataFrame:
+    """Per group: a count, the sum of a 0/1 flag, and `(sum / count) * 100` rounded to 2 places."""
+    agg = df.groupBy(*keys).agg(
+        F.count(count_of).alias(count_col), F.sum(flag).cast("double").alias(sum_col))
+    return agg.withColumn(rate_col, pct(F.col(sum_col), F.col(count_col)))
+
+
+def column_totals(df: DataFrame, cols: Sequence[str], places: int = 0) -> DataFrame:
+    """One row of whole-table sums, rounded to `places`, still DOUBLE; NULL for an all-NULL column."""
+    return df.agg(*[rounded(F.sum(c).cast("double"), places).alias(c) for c in cols])
+
+
+def min_support(df: DataFrame, count_col: str, n: int = 10) -> DataFrame:
+    """Keep groups whose count is at least `n`."""
+    return df.filter(F.col(count_col) >= n)
+
+
+def preview(df: DataFrame, n: int = 10) -> DataFrame:
+    """Any `n` rows, in no particular order."""
+    return df.limit(n)
+
+
 def unpivot_measures(df: DataFrame, ids: Sequence[str], cols: Sequence[str], name: str, value: str) -> DataFrame:
     """Wide to long, one row per column; NULL values are kept."""
     return df.unpivot(list(ids), list(cols), name, value)

@@ -97,3 +97,21 @@ def test_upsert_equals_rebuild(spark, sf0001):
     exp = Q.silver(spark, sf0001).drop("ingestion_timestamp")
     assert got.count() == exp.count()
     assert got.exceptAll(exp).count() == 0
+
+
+def test_business_questions_as_sql_on_the_catalog(spark, sf0001, scratch_dir):
+    from skyway.plans.business_sql import BUSINESS_QUESTIONS, ONE_DAY_OF_SILVER
+
+    silver_path = os.path.join(scratch_dir, "silver")
+    gold = os.path.join(scratch_dir, "gold")
+    P.bronze_to_silver(T.flight_records(spark, sf0001), T.uploads(spark, sf0001), silver_path)
+    P.silver_to_gold(spark, silver_path, gold).collect()
+    P.register_lake_catalog(spark, "lake_sql", silver_path, gold, location=os.path.join(scratch_dir, "db")).collect()
+    for name, sql in BUSINESS_QUESTIONS.items():
+        via_sql = [tuple(r) for r in spark.sql(sql.format(db="lake_sql")).collect()]
+        via_df = [tuple(r) for r in getattr(Q, name)(spark, sf0001).collect()]
+        assert via_sql == via_df, name
+    day = spark.sql(ONE_DAY_OF_SILVER.format(db="lake_sql", year=2023, month=1, day=1))
+    plan = day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "year" in plan
+    assert day.count() == L.read_silver(spark, silver_path).where("fl_date = DATE'2023-01-01'").count()
