@@ -63,12 +63,16 @@ def _normalized(c: Column) -> Column:
     return F.lower(F.regexp_replace(c, _WS_EDGES, ""))
 
 
-def is_header_line(known: list[str] = S.RAW_COLUMNS, min_names: int = 5) -> Column:
-    """True for a line whose fields are, once normalised, mostly known column names."""
-    names = F.array(*[F.lit(n) for n in known])
-    fields = F.filter(F.array(*[F.col(c) for c in _FIELDS]), lambda x: x.isNotNull())
-    hits = F.size(F.filter(fields, lambda x: F.array_contains(names, _normalized(x))))
-    return (hits >= F.least(F.lit(min_names), F.size(fields))) & (hits * 2 >= F.size(fields)) & (F.size(fields) > 0)
+def is_header_line(known: list[str] = S.RAW_COLUMNS) -> Column:
+    """True for a header line: its first three fields (those present) are known
+    column names once normalised. A data line never has column names there,
+    and the test costs three set lookups per line."""
+    names = [n for n in known]
+
+    def known_or_absent(c: str) -> Column:
+        return F.col(c).isNull() | _normalized(F.col(c)).isin(names)
+
+    return _normalized(F.col(_FIELDS[0])).isin(names) & known_or_absent(_FIELDS[1]) & known_or_absent(_FIELDS[2])
 
 
 def bind_by_header(lines: DataFrame, columns: list[str] = S.RAW_COLUMNS) -> DataFrame:
@@ -76,7 +80,8 @@ def bind_by_header(lines: DataFrame, columns: list[str] = S.RAW_COLUMNS) -> Data
 
     `lines` has the positional fields plus `_file`. Header lines are dropped.
     Each file's header is turned into one position per known column (0 when
-    the header lacks it); a data line then takes the value at that position.
+    the header lacks it); a data line then takes the field at that position
+    with `elt`, a switch in generated code, so no per-line array is built.
     Files are matched to their positions by a join on the file path, which
     Spark broadcasts when the header table is small and otherwise shuffles
     with skew splitting.
@@ -85,15 +90,15 @@ def bind_by_header(lines: DataFrame, columns: list[str] = S.RAW_COLUMNS) -> Data
     names = F.transform(F.array(*[F.col(c) for c in _FIELDS]), _normalized)
     headers = flagged.filter("_is_header").select("_file", names.alias("_names")).select(
         "_file", *[F.array_position("_names", c).cast("int").alias(f"_p_{c}") for c in columns])
-    data = flagged.filter(~F.col("_is_header")).select(
-        "_file", *[c for c in lines.columns if c not in _FIELDS and c != "_file"],
-        F.array(*[F.col(c) for c in _FIELDS]).alias("_fields"))
+    data = flagged.filter(~F.col("_is_header")).drop("_is_header")
     joined = data.join(headers, on="_file", how="inner")
+    fields = [F.col(c) for c in _FIELDS]
     bound = {}
     for c in columns:
-        value = F.try_element_at("_fields", F.col(f"_p_{c}"))
-        bound[c] = F.when(F.col(f"_p_{c}") > 0, F.when(value == _QUOTED_EMPTY, F.lit("")).otherwise(value))
-    return joined.withColumns(bound).drop("_fields", *[f"_p_{c}" for c in columns])
+        pos = F.col(f"_p_{c}")
+        value = F.elt(pos, *fields)
+        bound[c] = F.when(pos > 0, F.when(value == _QUOTED_EMPTY, F.lit("")).otherwise(value))
+    return joined.withColumns(bound).drop(*_FIELDS, *[f"_p_{c}" for c in columns])
 
 
 def relative_path(file_uri: Column, root: str) -> Column:
