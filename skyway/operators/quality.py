@@ -53,6 +53,19 @@ def enforce(df: DataFrame, rules: list[Rule]) -> dict[str, int]:
     Returns the violation count of every rule.
     """
     report = {r["rule"]: (r["severity"], r["violations"]) for r in rule_report(df, rules).collect()}
+    return _act_on(report)
+
+
+def enforce_with(df: DataFrame, rules: list[Rule], *extra: Column) -> tuple[dict[str, int], list]:
+    """`enforce`, computing `extra` aggregates in the same pass; returns the
+    violation counts and the extra values."""
+    counts = df.agg(*[F.count_if(F.coalesce(r.predicate, F.lit(False))).alias(f"_r{i}") for i, r in enumerate(rules)],
+                    *[e.alias(f"_x{j}") for j, e in enumerate(extra)]).first()
+    report = {r.name: (r.severity, counts[f"_r{i}"]) for i, r in enumerate(rules)}
+    return _act_on(report), [counts[f"_x{j}"] for j in range(len(extra))]
+
+
+def _act_on(report: dict[str, tuple[str, int]]) -> dict[str, int]:
     for name, (severity, n) in report.items():
         if n and severity == FATAL:
             raise ValidationError(f"Validation failed: {n} rows violate {name}.")
