@@ -283,3 +283,19 @@ def route_distance_conflicts(silver: DataFrame) -> DataFrame:
         F.sum("_rows").alias("rows"),
     )
     return agg.filter(F.size("distances") >= 2)
+
+
+def partition_freshness(silver_with_arrival: DataFrame) -> DataFrame:
+    """Per flight date of silver: rows, how many uploads its surviving rows
+    came from, the latest of those arrivals and the largest lag in days.
+
+    A date whose latest arrival is after the last refresh is one an
+    incremental merge rewrites; a long lag shows dates still receiving late
+    corrections. Takes silver built with `keep_arrival=True`.
+    """
+    return silver_with_arrival.groupBy("fl_date").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("source_file").alias("uploads"),
+        F.max("_upload_ts").alias("latest_upload_ts"),
+        F.max(F.datediff(F.to_date("_upload_ts"), F.col("fl_date"))).cast("int").alias("max_lag_days"),
+    )

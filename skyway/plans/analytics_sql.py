@@ -4,7 +4,7 @@ queries. Tests run these over the same Parquet tables and compare results."""
 from __future__ import annotations
 
 from skyway import schema as S
-from skyway.plans.silver_sql import DEDUP_KEEP_FIRST_SQL, over_silver, round2
+from skyway.plans.silver_sql import DEDUP_KEEP_FIRST_SQL, dedup_sql, over_silver, round2
 
 _NUM = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
@@ -245,3 +245,12 @@ SELECT time_bucket(INTERVAL 1 HOUR, upload_ts)::TIMESTAMP AS window_start,
        CAST(count(*) FILTER (WHERE source_file LIKE '%/') AS BIGINT) AS folders,
        CAST(sum(byte_size) AS BIGINT) AS bytes
 FROM uploads GROUP BY 1"""
+
+
+# Freshness needs the surviving report's upload, so silver's dedup is
+# re-stated keeping the arrival columns.
+PARTITION_FRESHNESS_SQL = f"""
+SELECT fl_date, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT _source_file) AS BIGINT) AS uploads,
+       CAST(max(_upload_ts) AS TIMESTAMP) AS latest_upload_ts,
+       CAST(max(CAST(_upload_ts AS DATE) - fl_date) AS INTEGER) AS max_lag_days
+FROM ({dedup_sql(S.FLIGHT_KEY, latest=True, keep_arrival=True)}) GROUP BY fl_date"""

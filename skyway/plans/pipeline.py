@@ -117,7 +117,7 @@ def refresh_lake(spark: SparkSession, raw: DataFrame, uploads: DataFrame, paths:
                 input_path=paths.raw, output_path=paths.gold)
     records = [RunRecord(status="RUNNING", end_time=None, **base)]
     append_run_events(spark, records[-1:], paths.run_log)
-    at = start.replace(tzinfo=None)
+    at = start
     try:
         _with_retry(lambda: bronze_to_silver(raw, uploads, paths.silver, at, paths.quarantine), retries)
         _with_retry(lambda: silver_to_gold(spark, paths.silver, paths.gold, at).collect(), retries)

@@ -98,8 +98,9 @@ def add_date_parts(df: DataFrame, col: str = "fl_date") -> DataFrame:
 
 
 def run_stamp() -> dt.datetime:
-    """One UTC timestamp for a whole run, fixed on the driver."""
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    """One timestamp for a whole run, fixed on the driver, as an aware UTC
+    instant so it means the same moment in any session time zone."""
+    return dt.datetime.now(dt.timezone.utc)
 
 
 def dedup_flights(clean: DataFrame, keys: Sequence[str], latest: bool) -> DataFrame:
@@ -108,14 +109,20 @@ def dedup_flights(clean: DataFrame, keys: Sequence[str], latest: bool) -> DataFr
     return keep_one_per_key(clean, keys, survivor_order(latest, non_key))
 
 
-def silver_frame(raw: DataFrame, uploads: DataFrame, at: dt.datetime | None = None) -> DataFrame:
-    """Silver flights as a lazy DataFrame, columns in silver table order."""
+def silver_frame(raw: DataFrame, uploads: DataFrame, at: dt.datetime | None = None,
+                 keep_arrival: bool = False) -> DataFrame:
+    """Silver flights as a lazy DataFrame, columns in silver table order.
+
+    With `keep_arrival`, the surviving report's `source_file` and upload time
+    (`_upload_ts`) are kept as extra columns.
+    """
     at = at or run_stamp()
     clean = cleaned_flights(raw, uploads)
     extras = extra_columns(clean)
     kept = dedup_flights(clean, S.FLIGHT_KEY, latest=True)
     kept = add_date_parts(add_lineage(kept, at))
-    return kept.select(*S.RAW_COLUMNS, *extras, "ingestion_timestamp", "data_source", *S.SILVER_PARTITIONS)
+    arrival = ["source_file", ARRIVAL_COL] if keep_arrival else []
+    return kept.select(*S.RAW_COLUMNS, *extras, "ingestion_timestamp", "data_source", *S.SILVER_PARTITIONS, *arrival)
 
 
 def dedup_keep_first(raw: DataFrame, uploads: DataFrame) -> DataFrame:

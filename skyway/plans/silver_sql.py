@@ -50,11 +50,13 @@ def _typed_sql() -> str:
     FROM flight_records r LEFT JOIN uploads u ON r.source_file = u.source_file"""
 
 
-def _dedup_sql(keys: list[str], latest: bool) -> str:
+def dedup_sql(keys: list[str], latest: bool, keep_arrival: bool = False) -> str:
+    """Typed flights with one row per key; the survivor as silver picks it."""
     key_list = ", ".join(keys)
     not_null = " AND ".join(f"{k} IS NOT NULL" for k in S.FLIGHT_KEY)
+    dropped = "_rank" if keep_arrival else "_rank, _upload_ts, _source_file"
     return f"""
-SELECT * EXCLUDE (_rank, _upload_ts, _source_file) FROM (
+SELECT * EXCLUDE ({dropped}) FROM (
   SELECT t.*, row_number() OVER (PARTITION BY {key_list} ORDER BY {_survivor_order(keys, latest)}) AS _rank
   FROM ({_typed_sql()}) t
   WHERE {not_null}
@@ -70,10 +72,10 @@ def _with_parts(body: str, lineage: bool) -> str:
 
 # Silver flights: typed, NULL keys dropped, flags defaulted, latest report per key.
 # The ingestion time is a fixed placeholder; tests compare every other column.
-SILVER_FLIGHTS_SQL = _with_parts(_dedup_sql(S.FLIGHT_KEY, latest=True), lineage=True)
+SILVER_FLIGHTS_SQL = _with_parts(dedup_sql(S.FLIGHT_KEY, latest=True), lineage=True)
 
 # Cleaned flights keyed on the carrier code, earliest report per key.
-DEDUP_KEEP_FIRST_SQL = _with_parts(_dedup_sql(S.CODE_KEY, latest=False), lineage=False)
+DEDUP_KEEP_FIRST_SQL = _with_parts(dedup_sql(S.CODE_KEY, latest=False), lineage=False)
 
 
 def over_silver(select: str) -> str:

@@ -433,3 +433,9 @@ def refresh_on_arrival(spark: SparkSession, folder: str) -> DataFrame:
 def bi_dashboard_extract(spark: SparkSession, folder: str) -> DataFrame:
     """The business dashboard's measures as one long table."""
     return G.bi_dashboard_extract(silver(spark, folder))
+
+
+def partition_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per flight date: rows, contributing uploads, latest arrival and largest lag."""
+    return A.partition_freshness(SV.silver_frame(T.flight_records(spark, folder), T.uploads(spark, folder),
+                                                 keep_arrival=True))
