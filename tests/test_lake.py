@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyway import queries as Q
 from skyway.operators.quality import ValidationError
@@ -115,3 +116,44 @@ def test_business_questions_as_sql_on_the_catalog(spark, sf0001, scratch_dir):
     plan = day._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "year" in plan
     assert day.count() == L.read_silver(spark, silver_path).where("fl_date = DATE'2023-01-01'").count()
+
+
+def test_compact_monthly_keeps_every_row(spark, odd, scratch_dir):
+    silver_path = os.path.join(scratch_dir, "silver")
+    P.bronze_to_silver(T.flight_records(spark, odd), T.uploads(spark, odd), silver_path)
+    report = P.compact_silver(spark, silver_path, os.path.join(scratch_dir, "monthly")).collect()
+    silver = L.read_silver(spark, silver_path)
+    exp = {(r["year"], r["month"]): (r["rows"], r["days"]) for r in silver.groupBy("year", "month").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("day").alias("days")).collect()}
+    assert {(r["year"], r["month"]): (r["rows"], r["days"]) for r in report} == exp
+    monthly = spark.read.parquet(os.path.join(scratch_dir, "monthly"))
+    assert monthly.select(*silver.columns).exceptAll(silver).count() == 0
+    files = monthly.select("_metadata.file_path").distinct().count()
+    assert files <= 2 * len(exp)
+
+
+def test_preview_rows_are_silver_rows(spark, sf0001):
+    preview = Q.preview_silver(spark, sf0001).drop("ingestion_timestamp")
+    assert preview.count() == 10
+    silver = Q.silver(spark, sf0001).drop("ingestion_timestamp")
+    assert preview.exceptAll(silver).count() == 0
+
+
+def test_scan_footprint(spark, odd):
+    rows = {r["scan"]: r for r in Q.scan_footprint(spark, odd).collect()}
+    silver = Q.silver(spark, odd)
+    days = silver.select("fl_date").distinct().count()
+    one_day = silver.filter("fl_date = DATE'2023-01-01'").count()
+    assert rows["all"]["partitions"] == days and rows["all"]["rows"] == silver.count()
+    assert rows["one_day"]["partitions"] == 1 and rows["one_day"]["rows"] == one_day
+    assert rows["all"]["saved_pct"] == 0.0
+    assert rows["one_day"]["saved_pct"] == round(100 * (1 - rows["one_day"]["bytes"] / rows["all"]["bytes"]), 2)
+
+
+def test_dashboard_extract_agrees_with_gold(spark, sf0001):
+    ext = {(r["panel"], r["label"]): r["value"] for r in Q.bi_dashboard_extract(spark, sf0001).collect()}
+    assert ext[("overall", "flights")] == Q.silver(spark, sf0001).count()
+    for r in Q.avg_delay_by_airline(spark, sf0001).collect():
+        assert ext[("airline_avg_arr_delay", r["airline"])] == r["avg_arr_delay"]
+    shares = [v for (p, _), v in ext.items() if p == "delay_cause_share_pct" and v is not None]
+    assert len(shares) == 5 and abs(sum(shares) - 100) < 0.05
