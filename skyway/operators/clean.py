@@ -64,8 +64,3 @@ def keep_one_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Colu
         .filter(F.col("_rank") == 1)
         .drop("_rank")
     )
-
-
-def ascending_order(cols: Sequence[str]) -> list[Column]:
-    """Ascending order on each column with NULLs last."""
-    return [F.col(c).asc_nulls_last() for c in cols]

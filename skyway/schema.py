@@ -6,8 +6,6 @@ arguments.
 
 from __future__ import annotations
 
-from pyspark.sql import types as T
-
 # Raw flight columns, in the canonical order of a complete upload header.
 FLIGHT_COLUMNS = [
     "fl_date", "airline", "airline_code", "dot_code", "fl_number",
@@ -80,16 +78,3 @@ CATALOG_SILVER_COLUMNS = [
     ("delay_due_late_aircraft", "FLOAT"),
     ("ingestion_timestamp", "TIMESTAMP"), ("data_source", "STRING"),
 ]
-
-
-def raw_text_schema(with_parts: bool = False) -> T.StructType:
-    """All-text schema of the raw flight columns."""
-    fields = [T.StructField(c, T.StringType(), True) for c in RAW_COLUMNS]
-    if with_parts:
-        fields = [T.StructField(p, T.IntegerType(), True) for p in UPLOAD_PARTS] + fields
-    return T.StructType(fields)
-
-
-def silver_non_key_columns() -> list[str]:
-    """Typed silver columns that are not part of the flight key, in table order."""
-    return [c for c in RAW_COLUMNS if c not in FLIGHT_KEY]

@@ -32,12 +32,9 @@ _QUOTED_EMPTY = "\u0001quoted-empty\u0001"
 _WS_EDGES = r"^\s+|\s+$"
 
 
-def positional_schema(with_parts: bool = False) -> T.StructType:
+def positional_schema() -> T.StructType:
     """All-text schema of `MAX_FIELDS` positional columns."""
-    fields = [T.StructField(c, T.StringType(), True) for c in _FIELDS]
-    if with_parts:
-        fields += [T.StructField(p, T.IntegerType(), True) for p in S.UPLOAD_PARTS]
-    return T.StructType(fields)
+    return T.StructType([T.StructField(c, T.StringType(), True) for c in _FIELDS])
 
 
 def csv_options(multi_line: bool = False) -> dict[str, str]:

@@ -55,3 +55,21 @@ def test_enforce_raises_on_fatal_only(spark):
 def test_table_counts(spark):
     df = spark.range(3)
     assert table_counts({"t": df}) == {"t": (3, 1)}
+
+
+def test_group_means_round_and_count(spark):
+    df = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("a", None), ("b", 2.5)], "k string, v double")
+    out = {r["k"]: r for r in AG.group_means(df, ["k"], {"m": "v"}, "n", count_of="*").collect()}
+    assert out["a"]["m"] == 1.5 and out["a"]["n"] == 3 and out["b"]["m"] == 2.5
+
+
+def test_scan_table(spark, scratch_dir):
+    import os
+
+    from skyway.sources.catalog import create_database, register_external_table, scan_table
+
+    path = os.path.join(scratch_dir, "t")
+    spark.createDataFrame([(1,)], "x int").write.parquet(path)
+    create_database(spark, "ops_test", os.path.join(scratch_dir, "db"))
+    register_external_table(spark, "ops_test.t", [("x", "INT")], path)
+    assert scan_table(spark, "ops_test.t").collect()[0]["x"] == 1
