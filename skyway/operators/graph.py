@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from skyway.session import shared_dir
 
 
 def _with_scalar(df: DataFrame, scalar: DataFrame) -> DataFrame:
@@ -33,6 +34,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
     one step deep; every `check_every` steps the L1 change of the last step is
     measured, and iteration stops once it is below `tol`.
     """
+    shared_dir(edges.sparkSession)
     n = vertices.count()
     out = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
     trans = edges.join(out, on="src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("_p"))
@@ -71,6 +73,7 @@ def undirected_components(vertices: DataFrame, edges: DataFrame, max_iter: int =
     Edge direction is ignored. Labels spread by min-propagation, one hop per
     step, until no label changes.
     """
+    shared_dir(edges.sparkSession)
     both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.distinct().checkpoint()
     labels = vertices.select("id", F.col("id").alias("label")).checkpoint()
@@ -92,6 +95,7 @@ def bfs_hops(edges: DataFrame, source: DataFrame, max_iter: int = 1000) -> DataF
 
     `source` is a one-row DataFrame with column `id`. Returns `id, hops`.
     """
+    shared_dir(edges.sparkSession)
     reached = source.select("id", F.lit(0).alias("hops")).checkpoint()
     frontier = reached
     for depth in range(1, max_iter + 1):

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from skyway import schema as S
 from skyway.operators.aggregate import order_desc, pct, relabel, rounded, share_of_group, top_k
+from skyway.session import shared_dir
 
 GOLD_TABLES = [
     "avg_delay_by_airline",
@@ -189,6 +190,7 @@ def bi_dashboard_extract(silver: DataFrame) -> DataFrame:
     comes from one GROUPING SETS pass over silver, checkpointed once (it is
     small) so the six panels do not recompute it.
     """
+    shared_dir(silver.sparkSession)
     m = gold_measures(silver).checkpoint()
     whole = _grain(m, _ALL)
     overall = whole.select(F.inline(F.array(

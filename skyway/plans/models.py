@@ -18,6 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from skyway.session import shared_dir
 
 SPLIT_DATE = dt.date(2023, 7, 1)
 _CATEGORIES = ["airline", "origin", "dest"]
@@ -54,6 +55,7 @@ def arrival_delay_model(silver: DataFrame) -> DataFrame:
     The narrow feature table is checkpointed once, so the several passes of
     fitting do not recompute silver.
     """
+    shared_dir(silver.sparkSession)
     df = _schedule_features(silver.filter(F.col("arr_delay").isNotNull() & F.col("dep_delay").isNotNull()))
     df = df.withColumns({"_dep_delay": F.col("dep_delay").cast("double"),
                          "_taxi_out": F.col("taxi_out").cast("double"),
@@ -83,6 +85,7 @@ def cancellation_model(silver: DataFrame, categories: tuple[str, ...] = ("_carri
     with the carrier they belong to. Airport one-hots overfit on small
     training sets and are left out by default; pass `categories` to add them.
     """
+    shared_dir(silver.sparkSession)
     df = _schedule_features(silver).withColumns({
         "_label": F.col("cancelled").cast("double"),
         "_carrier": F.lower(F.trim("airline")),

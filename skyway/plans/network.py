@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyway.operators.aggregate import order_desc, top_k
 from skyway.operators.graph import bfs_hops, pagerank, undirected_components
+from skyway.session import shared_dir
 
 
 def route_edges(silver: DataFrame) -> DataFrame:
@@ -22,6 +23,7 @@ def airports(edges: DataFrame) -> DataFrame:
 
 def airport_rank(silver: DataFrame) -> DataFrame:
     """Flight-weighted PageRank of every airport (damping 0.85)."""
+    shared_dir(silver.sparkSession)
     edges = route_edges(silver).checkpoint()
     ranks = pagerank(airports(edges), edges)
     return ranks.select(F.col("id").alias("airport"), "rank")
@@ -32,6 +34,7 @@ def airport_components(silver: DataFrame) -> DataFrame:
 
     `component` is the smallest code in the part; `component_size` its airports.
     """
+    shared_dir(silver.sparkSession)
     edges = route_edges(silver).checkpoint()
     labels = undirected_components(airports(edges), edges)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
@@ -41,6 +44,7 @@ def airport_components(silver: DataFrame) -> DataFrame:
 
 def hub_reachability_hops(silver: DataFrame) -> DataFrame:
     """Fewest legs from the busiest departure airport (operated flights only)."""
+    shared_dir(silver.sparkSession)
     flown = silver.filter(F.col("cancelled") == 0)
     edges = route_edges(flown).checkpoint()
     departures = flown.groupBy(F.col("origin").alias("id")).agg(F.count(F.lit(1)).alias("_n"))

@@ -20,6 +20,7 @@ from skyway.plans.raw_reports import silver_rules
 from skyway.plans.runs import RunRecord, append_run_events, error_json, iso_utc
 from skyway.sources import catalog as C
 from skyway.sources import lake as L
+from skyway.session import shared_dir
 
 log = logging.getLogger(__name__)
 
@@ -44,6 +45,7 @@ def bronze_to_silver(raw: DataFrame, uploads: DataFrame, silver_path: str, at: d
     is written, leaving the previous silver intact; warnings keep their rows.
     Rows dropped for a bad key go to `quarantine_path` when given.
     """
+    shared_dir(raw.sparkSession)
     at = at or SV.run_stamp()
     silver = L.rebalanced(SV.silver_frame(raw, uploads, at), S.SILVER_PARTITIONS).checkpoint()
     violations = enforce(silver, silver_rules())
@@ -68,6 +70,7 @@ def silver_to_gold(spark: SparkSession, silver_path: str, gold_root: str, at: dt
     checkpointed and split into the tables, each written as one Parquet file
     under `gold_root/<table>/`. Returns one row per table with its row count.
     """
+    shared_dir(spark)
     silver = L.require_non_empty(spark, silver_path)
     at = at or SV.run_stamp()
     measures = G.gold_measures(silver).checkpoint()
