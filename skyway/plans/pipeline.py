@@ -6,21 +6,21 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyway import schema as S
-from skyway.operators.quality import enforce
+from skyway.operators.quality import ValidationError, enforce
 from skyway.plans import gold as G
 from skyway.plans import silver as SV
 from skyway.plans.raw_reports import silver_rules
-from skyway.plans.runs import RunRecord, append_run_events, error_json, iso_utc
+from skyway.plans.runs import RUN_LOG_SCHEMA, RunRecord, append_run_events, error_json, iso_utc
 from skyway.sources import catalog as C
-from skyway.sources import lake as L
 from skyway.session import shared_dir
+from skyway.sources import lake as L
 
 log = logging.getLogger(__name__)
 
@@ -90,14 +90,16 @@ class LakePaths:
     gold: str
     run_log: str
     quarantine: str | None = None
-    catalog: str | None = None
-    extra: dict = field(default_factory=dict)
 
 
 def _with_retry(stage: Callable[[], object], retries: int) -> object:
+    """Run a stage, retrying on failure; a data-quality failure is final, as
+    a rerun over the same data would fail the same way."""
     for attempt in range(retries + 1):
         try:
             return stage()
+        except ValidationError:
+            raise
         except Exception:
             if attempt == retries:
                 raise
@@ -131,8 +133,6 @@ def refresh_lake(spark: SparkSession, raw: DataFrame, uploads: DataFrame, paths:
         raise
     records.append(RunRecord(status="SUCCEEDED", end_time=iso_utc(dt.datetime.now(dt.timezone.utc)), **base))
     append_run_events(spark, records[-1:], paths.run_log)
-    from skyway.plans.runs import RUN_LOG_SCHEMA
-
     return spark.createDataFrame([r.as_row() for r in records], RUN_LOG_SCHEMA)
 
 
