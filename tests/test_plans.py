@@ -36,3 +36,24 @@ def test_no_python_in_the_plan(spark, sf0001, name):
     plan = _plan(getattr(Q, name)(spark, sf0001))
     for node in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
         assert node not in plan
+
+
+def test_gold_reads_only_the_columns_it_needs(spark, sf0001, scratch_dir):
+    import os
+
+    from skyway.plans import gold as G
+    from skyway.plans import pipeline as P
+    from skyway.sources import lake as L
+    from skyway.sources import tables as T
+
+    silver_path = os.path.join(scratch_dir, "silver")
+    P.bronze_to_silver(T.flight_records(spark, sf0001), T.uploads(spark, sf0001), silver_path)
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        plan = _plan(G.gold_measures(L.read_silver(spark, silver_path)))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    read_schema = plan.split("ReadSchema: ")[1].split("\n")[0]
+    # airline, origin, dest, fl_number, two delays, cancelled, five causes; month comes from the folder names
+    assert read_schema.count(":") == 12
+    assert plan.count("Exchange") == 1 and "Expand" in plan
