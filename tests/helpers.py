@@ -1,4 +1,4 @@
-"""Small builders shared by the tests."""
+"""Small builders shared by the tests; the flight lines they make are made up."""
 
 from __future__ import annotations
 
