@@ -72,7 +72,7 @@ def is_header_line(known: list[str] = S.RAW_COLUMNS) -> Column:
     return _normalized(F.col(_FIELDS[0])).isin(names) & known_or_absent(_FIELDS[1]) & known_or_absent(_FIELDS[2])
 
 
-def bind_by_header(lines: DataFrame, columns: list[str] = S.RAW_COLUMNS) -> DataFrame:
+def bind_by_header(lines: DataFrame, columns: list[str] = S.RAW_COLUMNS, root: str | None = None) -> DataFrame:
     """Bind positional lines to named columns using each file's header line.
 
     `lines` has the positional fields plus `_file`. Header lines are dropped.
@@ -81,12 +81,14 @@ def bind_by_header(lines: DataFrame, columns: list[str] = S.RAW_COLUMNS) -> Data
     with `elt`, a switch in generated code, so no per-line array is built.
     Files are matched to their positions by a join on the file path, which
     Spark broadcasts when the header table is small and otherwise shuffles
-    with skew splitting.
+    with skew splitting. With `root`, each file's `source_file` (its path
+    below `root`) is worked out once, on its header line, not on every line.
     """
     flagged = lines.withColumn("_is_header", is_header_line())
     names = F.transform(F.array(*[F.col(c) for c in _FIELDS]), _normalized)
+    per_file = [relative_path(F.col("_file"), root).alias("source_file")] if root else []
     headers = flagged.filter("_is_header").select("_file", names.alias("_names")).select(
-        "_file", *[F.array_position("_names", c).cast("int").alias(f"_p_{c}") for c in columns])
+        "_file", *per_file, *[F.array_position("_names", c).cast("int").alias(f"_p_{c}") for c in columns])
     data = flagged.filter(~F.col("_is_header")).drop("_is_header")
     joined = data.join(headers, on="_file", how="inner")
     fields = [F.col(c) for c in _FIELDS]
@@ -122,9 +124,9 @@ def read_bronze(spark: SparkSession, root: str, multi_line: bool = False) -> Dat
     kept; files without lines and empty folders add no rows.
     """
     lines = read_raw_lines(spark, root, multi_line)
-    bound = bind_by_header(lines)
+    bound = bind_by_header(lines, root=root)
     return bound.select(
-        relative_path(F.col("_file"), root).alias("source_file"),
+        "source_file",
         *[F.col(p).cast("int").alias(p) for p in S.UPLOAD_PARTS],
         *S.RAW_COLUMNS,
     )
