@@ -157,3 +157,17 @@ def test_dashboard_extract_agrees_with_gold(spark, sf0001):
         assert ext[("airline_avg_arr_delay", r["airline"])] == r["avg_arr_delay"]
     shares = [v for (p, _), v in ext.items() if p == "delay_cause_share_pct" and v is not None]
     assert len(shares) == 5 and abs(sum(shares) - 100) < 0.05
+
+
+def test_partitioned_table_needs_partition_recovery(spark, sf0001, scratch_dir):
+    from skyway import schema as S
+    from skyway.sources import catalog as C
+
+    silver_path = os.path.join(scratch_dir, "silver")
+    P.bronze_to_silver(T.flight_records(spark, sf0001), T.uploads(spark, sf0001), silver_path)
+    C.create_database(spark, "repair_test", os.path.join(scratch_dir, "db"))
+    C.register_external_table(spark, "repair_test.silver_flights", S.CATALOG_SILVER_COLUMNS, silver_path,
+                              partitioned_by=[("year", "INT"), ("month", "INT"), ("day", "INT")])
+    assert spark.table("repair_test.silver_flights").count() == 0
+    C.recover_partitions(spark, "repair_test.silver_flights")
+    assert spark.table("repair_test.silver_flights").count() == L.read_silver(spark, silver_path).count()
