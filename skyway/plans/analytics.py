@@ -285,6 +285,11 @@ def route_distance_conflicts(silver: DataFrame) -> DataFrame:
     return agg.filter(F.size("distances") >= 2)
 
 
+def _utc_date(ts: str):
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / 86_400_000_000).cast("int"))
+
+
 def partition_freshness(silver_with_arrival: DataFrame) -> DataFrame:
     """Per flight date of silver: rows, how many uploads its surviving rows
     came from, the latest of those arrivals and the largest lag in days.
@@ -297,5 +302,5 @@ def partition_freshness(silver_with_arrival: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("source_file").alias("uploads"),
         F.max("_upload_ts").alias("latest_upload_ts"),
-        F.max(F.datediff(F.to_date("_upload_ts"), F.col("fl_date"))).cast("int").alias("max_lag_days"),
+        F.max(F.datediff(_utc_date("_upload_ts"), F.col("fl_date"))).cast("int").alias("max_lag_days"),
     )

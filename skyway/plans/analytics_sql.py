@@ -240,7 +240,7 @@ SELECT pipeline_name, json_extract_string(error_message, '$.Error') AS error,
 FROM ({CURRENT_RUNS_SQL}) WHERE status = 'FAILED' GROUP BY ALL"""
 
 STREAMING_UPLOAD_VOLUME_SQL = """
-SELECT time_bucket(INTERVAL 1 HOUR, upload_ts)::TIMESTAMP AS window_start,
+SELECT time_bucket(INTERVAL 1 HOUR, upload_ts AT TIME ZONE 'UTC') AS window_start,
        CAST(count(*) FILTER (WHERE source_file LIKE '%.csv') AS BIGINT) AS files,
        CAST(count(*) FILTER (WHERE source_file LIKE '%/') AS BIGINT) AS folders,
        CAST(sum(byte_size) AS BIGINT) AS bytes
@@ -251,6 +251,6 @@ FROM uploads GROUP BY 1"""
 # re-stated keeping the arrival columns.
 PARTITION_FRESHNESS_SQL = f"""
 SELECT fl_date, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT _source_file) AS BIGINT) AS uploads,
-       CAST(max(_upload_ts) AS TIMESTAMP) AS latest_upload_ts,
-       CAST(max(CAST(_upload_ts AS DATE) - fl_date) AS INTEGER) AS max_lag_days
+       max(_upload_ts) AT TIME ZONE 'UTC' AS latest_upload_ts,
+       CAST(max(CAST(_upload_ts AT TIME ZONE 'UTC' AS DATE) - fl_date) AS INTEGER) AS max_lag_days
 FROM ({dedup_sql(S.FLIGHT_KEY, latest=True, keep_arrival=True)}) GROUP BY fl_date"""
