@@ -67,27 +67,31 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
     return ranks.select("id", "rank")
 
 
-def undirected_components(vertices: DataFrame, edges: DataFrame, max_iter: int = 1000) -> DataFrame:
+def undirected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every vertex with the smallest vertex id of its connected component.
 
-    Edge direction is ignored. Labels spread by min-propagation, one hop per
-    step, until no label changes.
+    Edge direction is ignored. Each step offers every vertex, and the vertex
+    that labels it, the smallest label among its neighbours, then replaces each
+    label by that label's own label. Such pointer jumping needs steps in the
+    order of the logarithm of a component's size, not of its diameter. Steps
+    repeat until no label changes.
     """
     shared_dir(edges.sparkSession)
     both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.distinct().checkpoint()
     labels = vertices.select("id", F.col("id").alias("label")).checkpoint()
-    for _ in range(max_iter):
-        offered = labels.join(both, labels["id"] == both["src"]).groupBy(F.col("dst").alias("id")).agg(
-            F.min("label").alias("_offer"))
-        nxt = labels.join(offered, on="id", how="left").select(
-            "id", F.least("label", F.coalesce("_offer", F.col("label"))).alias("label"), F.col("label").alias("_old"))
-        nxt = nxt.checkpoint()
-        changed = nxt.filter(F.col("label") != F.col("_old")).limit(1).count()
-        labels = nxt.select("id", "label")
-        if changed == 0:
-            break
-    return labels
+    while True:
+        near = both.join(labels.select(F.col("id").alias("src"), F.col("label").alias("_own")), on="src").join(
+            labels.select(F.col("id").alias("dst"), F.col("label").alias("_offer")), on="dst")
+        near = near.filter(F.col("_offer") < F.col("_own"))
+        offers = near.select(F.col("src").alias("id"), "_offer").union(near.select(F.col("_own").alias("id"), "_offer"))
+        offers = offers.groupBy("id").agg(F.min("_offer").alias("_offer"))
+        lowered = labels.join(offers, on="id", how="left").select(
+            "id", F.least("label", "_offer").alias("label"), F.col("_offer").isNotNull().alias("_changed")).checkpoint()
+        if lowered.filter("_changed").isEmpty():
+            return labels
+        jumps = lowered.select(F.col("id").alias("label"), F.col("label").alias("_next"))
+        labels = lowered.join(jumps, on="label").select("id", F.col("_next").alias("label")).checkpoint()
 
 
 def bfs_hops(edges: DataFrame, source: DataFrame, max_iter: int = 1000) -> DataFrame:
