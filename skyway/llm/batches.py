@@ -24,14 +24,15 @@ def slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> Itera
 
 
 def with_results(
-    docs: DataFrame, results: str, start: Callable[[], Callable[[list], list]], column: str = "text"
+    docs: DataFrame, results: str, start: Callable[[], Callable[..., list]], *columns: str
 ) -> DataFrame:
-    """`docs` with result columns computed from `column`, in one pass and without a shuffle.
+    """`docs` with result columns computed from `columns` (`text` by default), in one pass and without a shuffle.
 
     `results` declares the result columns as DDL. `start` runs once in each task
-    and returns the function that turns a list of values (None where null) into
-    one sequence per result column.
+    and returns the function that takes a list of values (None where null) for
+    each of `columns` and returns one sequence per result column.
     """
+    columns = columns or ("text",)
     added = StructType.fromDDL(results)
     taken = {name.lower() for name in added.names}
     kept = [f for f in docs.schema.fields if f.name.lower() not in taken]
@@ -39,8 +40,8 @@ def with_results(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = start()
         for batch in batches:
-            for part in slices(batch, column):
-                values = compute(part.column(column).to_pylist())
+            for part in slices(batch, columns[0]):
+                values = compute(*(part.column(c).to_pylist() for c in columns))
                 yield pa.RecordBatch.from_arrays(
                     [part.column(f.name) for f in kept] + [pa.array(v) for v in values],
                     names=[f.name for f in kept] + added.names,

@@ -258,7 +258,7 @@ def decode(encoded: DataFrame, vocabulary_path: str | None = None) -> DataFrame:
         vocabulary = Vocabulary(content.value)
         return lambda packed: [decode_ids(packed, vocabulary)]
 
-    return with_results(encoded, "decoded_text string", start, column="token_ids")
+    return with_results(encoded, "decoded_text string", start, "token_ids")
 
 
 def encode_and_decode(docs: DataFrame, vocabulary_path: str | None = None) -> DataFrame:

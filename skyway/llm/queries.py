@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyway.llm import bpe, language, simhash
+from skyway.llm import bpe, language, line_chunks, mixing, neighbours, simhash, top_k
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -28,3 +28,24 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicate_groups(_table(spark, folder, "documents"))
+
+
+def repeated_line_chunks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without passages of several lines that repeat in the corpus."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return line_chunks.remove_repeated_chunks(docs)
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a mix of all sources by weight takes of every document."""
+    return mixing.source_mix(_table(spark, folder, "documents"))
+
+
+def ten_largest_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact search: the 10 rows with the largest integer inner product for every hundredth vector."""
+    return top_k.ten_largest_products(_table(spark, folder, "embeddings"))
+
+
+def twenty_nearest_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate search: the 20 nearest rows found for every twentieth vector."""
+    return neighbours.twenty_nearest_rows(_table(spark, folder, "embeddings"))
