@@ -14,8 +14,10 @@ SLICE_BYTES = 4 << 20
 
 
 def slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Consecutive parts of `batch` whose `column` holds about `size` bytes each; a longer text is a part of its own."""
-    lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    """Consecutive parts of `batch` whose `column` holds about `size` bytes, or list items, each; a longer text is a part of its own."""
+    values = batch.column(column)
+    length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+    lengths = pc.fill_null(length(values), 0).to_numpy(zero_copy_only=False).astype(np.int64)
     part = np.concatenate([[0], np.cumsum(lengths)[:-1]]) // size if len(lengths) else np.array([])
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows]
     for start, end in zip(cuts[:-1], cuts[1:]):

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyway.llm import bpe, language, line_chunks, mixing, neighbours, simhash, top_k
+from skyway.llm import bpe, language, line_chunks, mixing, neighbours, quality, simhash, top_k, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -49,3 +49,13 @@ def ten_largest_products(spark: SparkSession, folder: str) -> DataFrame:
 def twenty_nearest_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate search: the 20 nearest rows found for every twentieth vector."""
     return neighbours.twenty_nearest_rows(_table(spark, folder, "embeddings"))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score and toxic spans of every document, learned from the labels that are not held out."""
+    return toxicity.score_held_out(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from the labels that are not held out."""
+    return quality.score_held_out(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
