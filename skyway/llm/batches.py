@@ -50,3 +50,24 @@ def with_results(
                 )
 
     return docs.mapInArrow(run, StructType(kept + added.fields))
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
+    """The rows of sorted batches again, cut so that equal values of `column` stay together.
+
+    A part holds at least `size` rows, except for the last, and no more groups than that takes.
+    """
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        held.append(batch)
+        if sum(b.num_rows for b in held) >= size:
+            rows = pa.concat_batches(held)
+            values = rows.column(column).to_numpy()
+            end = int(np.searchsorted(values, values[-1]))  # the last group may go on in the next batch
+            if end:
+                yield rows.slice(0, end)
+            held = [rows.slice(end)]
+    if held:
+        yield pa.concat_batches(held)

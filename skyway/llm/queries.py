@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyway.llm import bpe, language, line_chunks, mixing, neighbours, quality, simhash, top_k, toxicity
+from skyway.llm import bpe, language, line_chunks, mixing, neighbours, quality, repeats, simhash, top_k, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -59,3 +59,8 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document, learned from the labels that are not held out."""
     return quality.score_held_out(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document keeps once byte strings that repeat in the corpus are removed."""
+    return repeats.repeat_digests(_table(spark, folder, "documents"))

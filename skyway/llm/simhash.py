@@ -8,7 +8,7 @@ documents form groups.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain, combinations
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyway.llm.batches import with_results
+from skyway.llm.batches import whole_groups, with_results
 from skyway.operators.graph import undirected_components
 from skyway.session import shared_dir
 
@@ -154,17 +154,9 @@ def links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, values = np.array([], np.int64), np.array([], np.int64)
-        for batch in chain(batches, [None]):
-            if batch is not None:
-                group = np.concatenate([group, batch.column("meeting").to_numpy()])
-                values = np.concatenate([values, batch.column("fingerprint").to_numpy()])
-            # the last group may go on in the next batch
-            end = len(group) if batch is None else int(np.searchsorted(group, group[-1])) if len(group) else 0
-            if end:
-                src, dst = link_groups(group[:end], values[:end], max_distance)
-                yield pa.RecordBatch.from_arrays([pa.array(src), pa.array(dst)], names=["src", "dst"])
-                group, values = group[end:], values[end:]
+        for part in whole_groups(batches, "meeting", PART_ROWS):
+            src, dst = link_groups(part.column("meeting").to_numpy(), part.column("fingerprint").to_numpy(), max_distance)
+            yield pa.RecordBatch.from_arrays([pa.array(src), pa.array(dst)], names=["src", "dst"])
 
     return met.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(run, "src long, dst long").distinct()
 

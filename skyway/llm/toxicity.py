@@ -26,10 +26,10 @@ WORDS = re.compile(r"[^\W\d_]+")
 #: Lengths of word beginnings that are features beside the whole word, so that inflected forms count.
 PREFIXES = (4, 5, 6)
 #: Labelled documents that the field learns from, at most, of each label; features and token windows it learns.
-SAMPLE_DOCS = {1: 3_000, 0: 9_000}
-MAX_FEATURES, MAX_WINDOWS, WINDOW_TOKENS = 50_000, 10_000, 24
+SAMPLE_DOCS = {1: 2_000, 0: 6_000}
+MAX_FEATURES, MAX_WINDOWS, WINDOW_TOKENS = 20_000, 8_000, 24
 #: A feature marks toxic tokens if it is in so many toxic documents and this many times as frequent there as elsewhere.
-MARK_DOCS, MARK_SHARE, MARK_RATIO = 5, 0.005, 30.0
+MARK_DOCS, MARK_SHARE, MARK_RATIO = 5, 0.01, 100.0
 NO_FEATURE = -1
 
 
@@ -66,7 +66,7 @@ def marginals(toxic: np.ndarray, lengths: np.ndarray, moves: np.ndarray) -> tupl
     return before, after
 
 
-def fit_field(tokens: np.ndarray, labels: np.ndarray, lengths: np.ndarray, size: int, steps: int = 150) -> tuple[np.ndarray, np.ndarray]:
+def fit_field(tokens: np.ndarray, labels: np.ndarray, lengths: np.ndarray, size: int, steps: int = 100) -> tuple[np.ndarray, np.ndarray]:
     """Feature weights, the last one a bias, and log move potentials that make the token labels likely.
 
     `tokens` holds the feature numbers of each token, `NO_FEATURE` where it has
@@ -145,6 +145,16 @@ def _sample(labels: DataFrame) -> DataFrame:
     return parts[0].union(parts[1])
 
 
+def _without_repeated_lines(docs: DataFrame) -> DataFrame:
+    """`label` and `text` of the documents, each line only in the first document that has it.
+
+    Copies of one toxic document would else make all its words look toxic.
+    """
+    lines = docs.select("doc_id", "label", F.explode(F.split("text", "\n")).alias("line"))
+    first = lines.groupBy("line").agg(F.min(F.struct("doc_id", "label")).alias("first"))
+    return first.groupBy("first").agg(F.concat_ws("\n", F.collect_list("line")).alias("text")).select("first.label", "text")
+
+
 def _feature_counts(docs: DataFrame) -> dict[str, tuple[int, int]]:
     """In how many toxic and other documents each feature is, for the most frequent features."""
 
@@ -208,7 +218,7 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     chosen = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").repartition("doc_id").checkpoint()
     totals = {r["label"]: r["count"] for r in chosen.groupBy("label").count().collect()}
     toxic, other = totals.get(1, 0), totals.get(0, 0)
-    counts = _feature_counts(chosen)
+    counts = _feature_counts(_without_repeated_lines(chosen))
     marks = {
         f for f, (t, o) in counts.items()
         if t >= max(MARK_DOCS, MARK_SHARE * toxic) and t / max(toxic, 1) >= MARK_RATIO * (o + 0.5) / max(other, 1)
