@@ -73,18 +73,29 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[: len(values) - width + 1], ahead[width - 1 : len(values)])
 
 
-def runs(content: bytes, length: int, rolling: RollingHash) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of windows with one anchor: the anchor, a hash of all the run's bytes, its first window and the one after its last."""
+def runs(content: bytes, length: int, rolling: RollingHash) -> tuple[np.ndarray, ...]:
+    """Runs of windows with one anchor.
+
+    For each run: the anchor, a hash of all the run's bytes, its first window,
+    the one after its last, and 2 if the anchor may stand twice in it, as in a
+    text that repeats itself at short distance, else 1.
+    """
     if len(content) < length:
-        return (np.array([], np.int64),) * 4
+        return (np.array([], np.int64),) * 5
     prefixes = rolling.prefixes(np.frombuffer(content, np.uint8))
     inner = length // 2
     at = np.arange(len(content) - inner + 1)
-    anchors = _sliding_minimum(rolling.between(prefixes, at, at + inner), length - inner + 1)
+    shorter, width = rolling.between(prefixes, at, at + inner), length - inner + 1
+    anchors = _sliding_minimum(shorter, width)
+    # A shorter string is the anchor of a window if it equals the largest minimum of all windows that hold it.
+    edge = np.zeros(width - 1, np.uint64)
+    held = np.flatnonzero(~_sliding_minimum(~np.concatenate([edge, anchors, edge]), width) == shorter)
+    near = (shorter[held[1:]] == shorter[held[:-1]]) & (np.diff(held) < width)
     first = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1]))
     last = np.append(first[1:], len(anchors))
     whole = rolling.between(prefixes, first, last - 1 + length) ^ (last - first).astype(np.uint64)
-    return anchors[first].view(np.int64), whole.view(np.int64), first, last
+    places = 1 + np.isin(anchors[first], shorter[held[1:][near]])
+    return anchors[first].view(np.int64), whole.view(np.int64), first, last, places
 
 
 def _bytes(text: str | None) -> bytes:
@@ -98,9 +109,7 @@ def _all_runs(docs: DataFrame, length: int) -> DataFrame:
             for part in slices(batch, "text"):
                 found = [runs(_bytes(text), length, rolling) for text in part.column("text").to_pylist()]
                 ids = np.repeat(part.column("doc_id").to_numpy(), [len(own[0]) for own in found])
-                anchor, whole, first, last = (np.concatenate(column) for column in zip(*found))
-                # One place of an anchor serves at most so many windows; a longer run has it twice and may repeat itself.
-                places = np.where(last - first > length - length // 2 + 1, 2, 1)
+                anchor, whole, _, _, places = (np.concatenate(column) for column in zip(*found))
                 yield pa.RecordBatch.from_pydict({"doc_id": ids, "anchor": anchor, "whole": whole, "places": places})
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, anchor long, whole long, places long")
@@ -260,7 +269,7 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                         zip(marks.field("anchor").to_pylist(), marks.field("whole").to_pylist()),
                         zip(marks.field("role").to_pylist(), marks.field("parts").to_pylist())))
                     covered = 0
-                    for anchor, whole, first, last in zip(*(x.tolist() for x in runs(content, length, rolling))):
+                    for anchor, whole, first, last, _ in zip(*(x.tolist() for x in runs(content, length, rolling))):
                         role, parts = roles.get((anchor, whole), (None, 0))
                         if role is None:
                             continue
