@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -55,19 +56,23 @@ def with_results(
 def whole_groups(batches: Iterator[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
     """The rows of sorted batches again, cut so that equal values of `column` stay together.
 
-    A part holds at least `size` rows, except for the last, and no more groups than that takes.
+    A part holds `size` rows or the few more that its last group has, unless the rows end.
     """
     held: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        held.append(batch)
-        if sum(b.num_rows for b in held) >= size:
-            rows = pa.concat_batches(held)
-            values = rows.column(column).to_numpy()
-            end = int(np.searchsorted(values, values[-1]))  # the last group may go on in the next batch
-            if end:
-                yield rows.slice(0, end)
-            held = [rows.slice(end)]
-    if held:
-        yield pa.concat_batches(held)
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            held.append(batch)
+            if sum(b.num_rows for b in held) <= size:
+                continue
+        if not held:
+            return
+        rows = pa.concat_batches(held)
+        values = rows.column(column).to_numpy()
+        starts = np.flatnonzero(values[1:] != values[:-1]) + 1
+        done = 0
+        while (at := np.searchsorted(starts, done + size)) < len(starts):
+            yield rows.slice(done, starts[at] - done)
+            done = int(starts[at])
+        held = [rows.slice(done)] if batch is not None else []
+        if batch is None and rows.num_rows > done:
+            yield rows.slice(done)

@@ -32,7 +32,7 @@ LENGTH = 400
 #: Different runs with one anchor that meet in one task, and the ranges of hashes that parts exchange.
 PART_RUNS, HASH_RANGES = 128, 256
 #: Runs that share a suffix array, about; groups stay whole.
-ARRAY_RUNS = 2048
+ARRAY_RUNS = 256
 
 
 class RollingHash:
