@@ -32,7 +32,7 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 #: A space that the pattern does not attach to a word after it.
 LOOSE_SPACE = re.compile(r" (?:\s|$)")
 #: Chunks of text that a task remembers with their tokens, and the longest such chunk.
-REMEMBERED_CHUNKS, REMEMBERED_LENGTH = 500_000, 40
+REMEMBERED_CHUNKS, REMEMBERED_LENGTH = 250_000, 40
 
 
 def default_vocabulary() -> str:

@@ -114,7 +114,8 @@ def _roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
 def link_groups(group: np.ndarray, fingerprints: np.ndarray, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
     """Links that join all close fingerprints of the same group, at most one for each row.
 
-    Rows of a group stand together.
+    Rows of a group stand together, in order: a link then leads to the smallest
+    fingerprint it can, so that groups that share members give the same links.
     """
     planes = np.ascontiguousarray(np.unpackbits(fingerprints.astype(">i8").view(np.uint8).reshape(-1, 8), axis=1).T)
     left, right = np.array([], np.int64), np.array([], np.int64)
@@ -158,7 +159,7 @@ def links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
             src, dst = link_groups(part.column("meeting").to_numpy(), part.column("fingerprint").to_numpy(), max_distance)
             yield pa.RecordBatch.from_arrays([pa.array(src), pa.array(dst)], names=["src", "dst"])
 
-    return met.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(run, "src long, dst long").distinct()
+    return met.repartition("meeting").sortWithinPartitions("meeting", "fingerprint").mapInArrow(run, "src long, dst long").distinct()
 
 
 def with_components(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
