@@ -84,8 +84,7 @@ def undirected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         near = both.join(labels.select(F.col("id").alias("src"), F.col("label").alias("_own")), on="src").join(
             labels.select(F.col("id").alias("dst"), F.col("label").alias("_offer")), on="dst")
         near = near.filter(F.col("_offer") < F.col("_own"))
-        offers = near.select(F.col("src").alias("id"), "_offer").union(near.select(F.col("_own").alias("id"), "_offer"))
-        offers = offers.groupBy("id").agg(F.min("_offer").alias("_offer"))
+        offers = near.select(F.explode(F.array("src", "_own")).alias("id"), "_offer").groupBy("id").agg(F.min("_offer").alias("_offer"))
         lowered = labels.join(offers, on="id", how="left").select(
             "id", F.least("label", "_offer").alias("label"), F.col("_offer").isNotNull().alias("_changed")).checkpoint()
         if lowered.filter("_changed").isEmpty():
