@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from skyway.llm.batches import slices, with_results
 
-#: Lines that a rolling hash spans, and the mean number of lines in a chunk.
-WINDOW, MEAN_LINES = 2, 3
+#: Lines that a rolling hash spans, the fewest lines between cuts, and one in how many places after them is a cut.
+WINDOW, LEAST_LINES, MEAN_LINES = 2, 2, 3
 MODULUS, BASE = (1 << 61) - 1, 1_000_003
 
 
@@ -31,7 +31,7 @@ def chunk_lines(text: str) -> list[list[str]]:
     chunks, begun, rolling = [], 0, 0
     for i, value in enumerate(hashes):
         rolling = (rolling * BASE + value - (hashes[i - WINDOW] * drop if i >= WINDOW else 0)) % MODULUS
-        if i + 1 >= WINDOW and rolling % MEAN_LINES == 0:
+        if i + 1 - begun >= LEAST_LINES and rolling % MEAN_LINES == 0:
             chunks.append(lines[begun : i + 1])
             begun = i + 1
     if begun < len(lines):

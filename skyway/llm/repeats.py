@@ -118,20 +118,22 @@ def _all_runs(docs: DataFrame, length: int) -> DataFrame:
 class SuffixArray:
     """The suffixes that start at chosen places of some bytes, in order, with their common prefixes."""
 
-    def __init__(self, content: np.ndarray, starts: np.ndarray, room: np.ndarray, length: int):
-        """`room` holds how many bytes from each start belong to it; all have `length` at least.
+    def __init__(self, symbols: np.ndarray, starts: np.ndarray, room: np.ndarray, length: int):
+        """`symbols` are 16-bit values in which every text ends with one of its own, so that no prefix reaches over an end.
+
+        `room` holds how many symbols each start has before that end, `length` at least.
 
         Prefixes are compared up to twice `length`, so texts that repeat
         themselves all along don't cost more than others.
         """
         self.longest = 2 * length
         room = np.minimum(room, self.longest)
-        padded = np.append(content, np.zeros(2 * int(room.max()) + 8, np.uint8))
-        # Ranks of the strings of 8 bytes at every place, then of twice as many bytes, and so on.
-        words = np.zeros(len(padded) - 7, np.uint64)
-        for i in range(8):
-            words = words << np.uint64(8) | padded[i : i + len(words)]
-        rank, size = np.unique(words, return_inverse=True)[1], 8
+        padded = np.append(symbols, np.zeros(2 * int(room.max()) + 4, np.uint16))
+        # Ranks of the strings of 4 symbols at every place, then of twice as many, and so on.
+        words = np.zeros(len(padded) - 3, np.uint64)
+        for i in range(4):
+            words = words << np.uint64(16) | padded[i : i + len(words)]
+        rank, size = np.unique(words, return_inverse=True)[1], 4
         alike, alike_size = rank, size
         while size < room.max():
             rank = np.unique(rank[:-size] * np.int64(len(words)) + rank[size:], return_inverse=True)[1]
@@ -192,26 +194,25 @@ def _meet(runs_: pa.RecordBatch, length: int, rolling: RollingHash) -> Iterator[
     """Repeats among runs that meet: ranges of their documents, and windows that other parts of an anchor need."""
     contents = runs_.column("content").to_pylist()
     sizes = np.array([len(c) for c in contents])
-    offsets = np.cumsum(sizes) - sizes
-    content = np.frombuffer(b"".join(contents), np.uint8)
+    ends = np.cumsum(sizes + 1) - 1
+    offsets = ends - sizes
+    content = np.frombuffer(b"\0".join([*contents, b""]), np.uint8)
+    symbols = content.astype(np.uint16) + np.uint16(1 << 15)
+    symbols[ends] = np.arange(len(contents))
     windows = sizes - length + 1
     owner = np.repeat(np.arange(len(contents)), windows)
     within = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
     starts = offsets[owner] + within
-    array = SuffixArray(content, starts, sizes[owner] - within, length)
+    array = SuffixArray(symbols, starts, sizes[owner] - within, length)
     left = np.where(within[array.order] > 0, content[array.starts - 1].astype(np.int64), -1)
     change = np.zeros(len(content) + 1, np.int64)
     for shared, begin, end in array.maximal_repeats(left):
         np.add.at(change, array.starts[begin:end], 1)
         np.add.at(change, array.starts[begin:end] + shared, -1)
-    covered = np.cumsum(change[:-1]) > 0
-    covered_from, covered_to = _ranges(covered)
-    # A stretch may reach over neighbouring runs, which are of different documents.
-    cuts = np.unique(np.concatenate([covered_from, offsets[covered[offsets]]]))
-    stops = np.minimum(np.append(cuts[1:], len(content)), covered_to[np.searchsorted(covered_to, cuts, "right")] if len(cuts) else cuts)
-    run = np.searchsorted(offsets, cuts, "right") - 1
+    begins, stops = _ranges(np.cumsum(change[:-1]) > 0)
+    run = np.searchsorted(offsets, begins, "right") - 1
     doc_ids, first = runs_.column("doc_id").to_numpy(), runs_.column("start").to_numpy()
-    yield {"doc_id": doc_ids[run], "start": first[run] + cuts - offsets[run], "end": first[run] + stops - offsets[run]}
+    yield {"doc_id": doc_ids[run], "start": first[run] + begins - offsets[run], "end": first[run] + stops - offsets[run]}
 
     open_ = np.flatnonzero((array.common == 0) & (runs_.column("parts").to_numpy()[owner[array.order]] > 1))
     if len(open_):
