@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 # A finite decimal number with optional sign, fraction and exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
+# The usual case of it: so few digits that no numeric type overflows to infinity.
+SHORT_NUMBER_PATTERN = r"^[+-]?[0-9]{1,30}(\.[0-9]*)?$"
+
 # A date written as four-digit year, two-digit month and two-digit day.
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
@@ -31,11 +34,12 @@ def parse_number(c: str | Column, to: str = "float") -> Column:
 
     `NaN`, `Infinity`, empty text, `1f` and other tokens Spark's cast would accept
     or reject inconsistently all become NULL, and so does a value too large for
-    the target type.
+    the target type. Short plain numbers are cast once; only other texts need
+    the check for infinity.
     """
     text = F.trim(_col(c))
     value = text.try_cast(to)
-    return F.when(text.rlike(NUMBER_PATTERN) & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
+    return F.when(text.rlike(SHORT_NUMBER_PATTERN), value).when(text.rlike(NUMBER_PATTERN) & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
 
 
 def parse_iso_date(c: str | Column) -> Column:

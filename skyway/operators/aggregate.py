@@ -15,6 +15,11 @@ def rounded(c: Column, places: int = 2) -> Column:
 
 def pct(part: Column, whole: Column, places: int = 2) -> Column:
     """`100 * part / whole` rounded; NULL when `whole` is 0 or NULL."""
+    return rounded(F.try_divide(100 * part.cast("double"), whole.cast("double")), places)
+
+
+def rate(part: Column, whole: Column, places: int = 2) -> Column:
+    """`(part / whole) * 100` rounded: the share is taken first, as published cancellation rates are."""
     return rounded(F.try_divide(part.cast("double"), whole.cast("double")) * 100, places)
 
 
@@ -36,7 +41,7 @@ def group_rate(df: DataFrame, keys: Sequence[str], flag: str, count_col: str = "
     """Per group: a count, the sum of a 0/1 flag, and `(sum / count) * 100` rounded to 2 places."""
     agg = df.groupBy(*keys).agg(
         F.count(count_of).alias(count_col), F.sum(flag).cast("double").alias(sum_col))
-    return agg.withColumn(rate_col, pct(F.col(sum_col), F.col(count_col)))
+    return agg.withColumn(rate_col, rate(F.col(sum_col), F.col(count_col)))
 
 
 def column_totals(df: DataFrame, cols: Sequence[str], places: int = 0) -> DataFrame:

@@ -10,6 +10,8 @@ is broadcast back, never from a single task holding the graph.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from skyway.session import shared_dir
@@ -32,7 +34,8 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
     and the dangling mass together; the mass reaches every vertex through a
     broadcast one-row aggregate. Every step is checkpointed so the plan stays
     one step deep; every `check_every` steps the L1 change of the last step is
-    measured, and iteration stops once it is below `tol`.
+    measured, and iteration stops once it is below `tol`. Raises RuntimeError
+    if that takes more than `max_iter` steps.
     """
     shared_dir(edges.sparkSession)
     n = vertices.count()
@@ -63,8 +66,8 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
         if i % check_every == 0:
             delta = step.agg(F.sum(F.abs(F.col("rank") - F.col("_prev")))).first()[0]
             if delta is None or delta < tol:
-                break
-    return ranks.select("id", "rank")
+                return ranks.select("id", "rank")
+    raise RuntimeError(f"ranks still change by more than {tol} after {max_iter} steps")
 
 
 def undirected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
@@ -93,7 +96,7 @@ def undirected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         labels = lowered.join(jumps, on="label").select("id", F.col("_next").alias("label")).checkpoint()
 
 
-def bfs_hops(edges: DataFrame, source: DataFrame, max_iter: int = 1000) -> DataFrame:
+def bfs_hops(edges: DataFrame, source: DataFrame) -> DataFrame:
     """Fewest directed edges from the source vertex to every reachable vertex.
 
     `source` is a one-row DataFrame with column `id`. Returns `id, hops`.
@@ -101,7 +104,7 @@ def bfs_hops(edges: DataFrame, source: DataFrame, max_iter: int = 1000) -> DataF
     shared_dir(edges.sparkSession)
     reached = source.select("id", F.lit(0).alias("hops")).checkpoint()
     frontier = reached
-    for depth in range(1, max_iter + 1):
+    for depth in count(1):
         nxt = frontier.join(edges, frontier["id"] == edges["src"]).select(F.col("dst").alias("id")).distinct()
         nxt = nxt.join(reached, on="id", how="left_anti").select("id", F.lit(depth).alias("hops")).checkpoint()
         if nxt.limit(1).count() == 0:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyway import schema as S
-from skyway.operators.aggregate import order_desc, pct, relabel, rounded, share_of_group, top_k
+from skyway.operators.aggregate import order_desc, rate, relabel, rounded, share_of_group, top_k
 from skyway.session import shared_dir
 
 GOLD_TABLES = [
@@ -71,7 +71,7 @@ def cancellation_by_airline(measures: DataFrame) -> DataFrame:
         "airline",
         F.col("_flights").alias("total_flights"),
         F.col("_cancelled").alias("total_cancelled"),
-        pct(F.col("_cancelled"), F.col("_flights")).alias("cancellation_rate_pct"),
+        rate(F.col("_cancelled"), F.col("_flights")).alias("cancellation_rate_pct"),
     ).orderBy(*order_desc("cancellation_rate_pct", "airline"))
 
 
@@ -198,7 +198,7 @@ def bi_dashboard_extract(silver: DataFrame) -> DataFrame:
         F.struct(F.lit("avg_dep_delay").alias("label"), rounded(F.col("_avg_dep")).alias("value")),
         F.struct(F.lit("avg_arr_delay").alias("label"), rounded(F.col("_avg_arr")).alias("value")),
         F.struct(F.lit("cancellation_rate_pct").alias("label"),
-                 pct(F.col("_cancelled"), F.col("_flights")).alias("value")),
+                 rate(F.col("_cancelled"), F.col("_flights")).alias("value")),
     ))).withColumn("panel", F.lit("overall"))
     airlines = avg_delay_by_airline(m).select(
         F.lit("airline_avg_arr_delay").alias("panel"), F.col("airline").alias("label"),

@@ -19,7 +19,7 @@ from skyway.plans import silver as SV
 from skyway.plans.raw_reports import silver_rules
 from skyway.plans.runs import RUN_LOG_SCHEMA, RunRecord, append_run_events, error_json, iso_utc
 from skyway.sources import catalog as C
-from skyway.session import shared_dir
+from skyway.session import new_run_dir, shared_dir
 from skyway.sources import lake as L
 
 log = logging.getLogger(__name__)
@@ -38,16 +38,18 @@ def bronze_to_silver(raw: DataFrame, uploads: DataFrame, silver_path: str, at: d
                      quarantine_path: str | None = None) -> SilverResult:
     """Clean raw lines into silver, validate, and replace silver at `silver_path`.
 
-    Silver is computed once, laid out by flight date and checkpointed into
-    the shared folder, so the rules and the write read the same rows without
-    recomputing the shuffle, the write needs no second shuffle, and a lost
-    executor does not redo it. A fatal rule raises before anything
-    is written, leaving the previous silver intact; warnings keep their rows.
+    Silver is computed once, laid out by flight date and staged as Parquet in
+    the shared folder. The rules read only their columns of it, and the staged
+    files are then copied into place without another shuffle. A fatal rule
+    raises before that, leaving the previous silver intact; warnings keep their
+    rows.
     Rows dropped for a bad key go to `quarantine_path` when given.
     """
     shared_dir(raw.sparkSession)
     at = at or SV.run_stamp()
-    silver = L.rebalanced(SV.silver_frame(raw, uploads, at), S.SILVER_PARTITIONS).checkpoint()
+    spark, staging = raw.sparkSession, f"{new_run_dir(raw.sparkSession, 'silver')}/flights"
+    L.rebalanced(SV.silver_frame(raw, uploads, at), S.SILVER_PARTITIONS).write.parquet(staging)
+    silver = spark.read.parquet(staging)
     violations = enforce(silver, silver_rules())
     L.write_partitioned(silver, silver_path, S.SILVER_PARTITIONS, rebalance=False)
     if quarantine_path:
@@ -74,7 +76,7 @@ def silver_to_gold(spark: SparkSession, silver_path: str, gold_root: str, at: dt
     silver = L.require_non_empty(spark, silver_path)
     at = at or SV.run_stamp()
     measures = G.gold_measures(silver).checkpoint()
-    log.info("silver rows: %d", measures.filter(F.col("_grain") == 15).first()["_flights"])
+    log.warning("silver rows: %d", measures.filter(F.col("_grain") == 15).first()["_flights"])
     tables = G.stamp_run({name: build(measures) for name, build in G.GOLD_BUILDERS.items()}, at)
     paths = L.publish_tables(tables, gold_root)
     counts = [(name, spark.read.parquet(p).count(), at) for name, p in paths.items()]

@@ -14,6 +14,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# Folders made for local sessions without that setting, by application.
+_local_dirs: dict[str, str] = {}
 
 
 def _context(spark: SparkSession):
@@ -31,7 +33,7 @@ def shared_dir(spark: SparkSession) -> str:
     (every task runs here); any other session must configure it.
     """
     sc = _context(spark)
-    path = spark.conf.get(CHECKPOINT_CONF, None)
+    path = spark.conf.get(CHECKPOINT_CONF, None) or (_local_dirs.get(sc.applicationId) if sc is not None else None)
     if not path:
         master = sc.master if sc is not None else spark.conf.get("spark.master", "")
         if not master.startswith("local"):
@@ -39,7 +41,8 @@ def shared_dir(spark: SparkSession) -> str:
                 f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"
             )
         path = tempfile.mkdtemp(prefix="skyway-")
-        spark.conf.set(CHECKPOINT_CONF, path)
+        if sc is not None:  # the setting itself can't be changed in a running session
+            _local_dirs[sc.applicationId] = path
     if sc is not None:
         sc.setCheckpointDir(path)
     return path

@@ -1,19 +1,21 @@
 """Reader for the raw CSV upload tree (bronze).
 
 Uploads land as CSV files under ingestion-date folders
-`raw/flights/year=YYYY/month=MM/day=DD/`. Their headers vary in case,
-padding, column set and column order, so a reader that binds columns by
-position would silently misread some files. This reader scans all files in
-one distributed pass with a positional all-text schema, recognises each
-file's header line, and binds every value to its column by the header of its
-own file. No value is typed, trimmed or inferred; a column a file lacks is
-NULL. Files stay splittable unless `multi_line` is set for quoted values
-that span lines.
+`raw/flights/year=YYYY/month=MM/day=DD/`. Their headers vary in case, padding,
+column set and column order, so a reader that binds columns by position would
+silently misread some files. Here the first line of every file is its header:
+files are read together with those that share it, and the groups are united by
+column name. No value is typed, trimmed or inferred; a column a file lacks is
+NULL, and columns outside the flight schema pass through. Files stay splittable
+unless `multi_line` is set for quoted values that span lines.
 """
 
 from __future__ import annotations
 
+import csv
 import re
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,29 +23,19 @@ from pyspark.sql import types as T
 
 from skyway import schema as S
 
-# Upper bound on the number of fields in one CSV line.
-MAX_FIELDS = 64
-
-_FIELDS = [f"_c{i}" for i in range(MAX_FIELDS)]
-
 # Marker the CSV parser returns for a quoted empty field, so it can be told
 # apart from an unquoted empty field (NULL) and restored as empty text.
 _QUOTED_EMPTY = "\u0001quoted-empty\u0001"
-_WS_EDGES = r"^\s+|\s+$"
-
-
-def positional_schema() -> T.StructType:
-    """All-text schema of `MAX_FIELDS` positional columns."""
-    return T.StructType([T.StructField(c, T.StringType(), True) for c in _FIELDS])
 
 
 def csv_options(multi_line: bool = False) -> dict[str, str]:
-    """CSV options: no header handling, RFC 4180 quoting, text kept as written.
+    """CSV options: first line skipped, RFC 4180 quoting, text kept as written.
 
     An unquoted empty field reads as NULL and a quoted empty field as empty text.
     """
     return {
-        "header": "false",
+        "header": "true",
+        "enforceSchema": "true",
         "quote": '"',
         "escape": '"',
         "multiLine": str(multi_line).lower(),
@@ -56,77 +48,64 @@ def csv_options(multi_line: bool = False) -> dict[str, str]:
     }
 
 
-def _normalized(c: Column) -> Column:
-    return F.lower(F.regexp_replace(c, _WS_EDGES, ""))
-
-
-def is_header_line(known: list[str] = S.RAW_COLUMNS) -> Column:
-    """True for a header line: its first three fields (those present) are known
-    column names once normalised. A data line never has column names there,
-    and the test costs three set lookups per line."""
-    names = [n for n in known]
-
-    def known_or_absent(c: str) -> Column:
-        return F.col(c).isNull() | _normalized(F.col(c)).isin(names)
-
-    return _normalized(F.col(_FIELDS[0])).isin(names) & known_or_absent(_FIELDS[1]) & known_or_absent(_FIELDS[2])
-
-
-def bind_by_header(lines: DataFrame, columns: list[str] = S.RAW_COLUMNS, root: str | None = None) -> DataFrame:
-    """Bind positional lines to named columns using each file's header line.
+def header_names(header: str) -> list[str]:
+    """Column names of a header line, trimmed and in lower case.
 
-    `lines` has the positional fields plus `_file`. Header lines are dropped.
-    Each file's header is turned into one position per known column (0 when
-    the header lacks it); a data line then takes the field at that position
-    with `elt`, a switch in generated code, so no per-line array is built.
-    Files are matched to their positions by a join on the file path, which
-    Spark broadcasts when the header table is small and otherwise shuffles
-    with skew splitting. With `root`, each file's `source_file` (its path
-    below `root`) is worked out once, on its header line, not on every line.
+    Raises ValueError when two of them collide or one is a name that the reader adds.
     """
-    flagged = lines.withColumn("_is_header", is_header_line())
-    names = F.transform(F.array(*[F.col(c) for c in _FIELDS]), _normalized)
-    per_file = [relative_path(F.col("_file"), root).alias("source_file")] if root else []
-    headers = flagged.filter("_is_header").select("_file", names.alias("_names")).select(
-        "_file", *per_file, *[F.array_position("_names", c).cast("int").alias(f"_p_{c}") for c in columns])
-    data = flagged.filter(~F.col("_is_header")).drop("_is_header")
-    joined = data.join(headers, on="_file", how="inner")
-    fields = [F.col(c) for c in _FIELDS]
-    bound = {}
-    for c in columns:
-        pos = F.col(f"_p_{c}")
-        value = F.elt(pos, *fields)
-        bound[c] = F.when(pos > 0, F.when(value == _QUOTED_EMPTY, F.lit("")).otherwise(value))
-    return joined.withColumns(bound).drop(*_FIELDS, *[f"_p_{c}" for c in columns])
+    names = [name.strip().lower() for name in next(csv.reader([header.lstrip("\ufeff")]), [])]
+    taken = {"source_file", *S.UPLOAD_PARTS}
+    for name in names:
+        if name in taken:
+            raise ValueError(f"column {name!r} collides in the header {header!r}")
+        taken.add(name)
+    return names
+
+
+def files_by_header(spark: SparkSession, base: str) -> dict[str, list[str]]:
+    """The CSV files under `base`, as URIs, by their first line. Empty files are left out."""
+    lines = spark.read.option("pathGlobFilter", "*.csv").text(base).select(
+        "value", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_start"))
+    first = lines.filter("_start = 0").withColumn("_line", F.monotonically_increasing_id()).groupBy("_file").agg(
+        F.min_by("value", "_line").alias("_header"))
+    groups: dict[str, list[str]] = {}
+    for row in first.toLocalIterator():
+        groups.setdefault(row["_header"], []).append(row["_file"])
+    return groups
 
 
 def relative_path(file_uri: Column, root: str) -> Column:
     """The part of a file URI below the lake root, URL escapes decoded."""
     root_path = re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:/*", "/", root.rstrip("/"))
-    decoded = F.url_decode(file_uri)
+    decoded = F.url_decode(F.replace(file_uri, F.lit("+"), F.lit("%2B")))  # a plus sign is no space in a path
     return F.regexp_extract(decoded, "^.*?" + re.escape(root_path) + "/(.*)$", 1)
 
 
-def read_raw_lines(spark: SparkSession, root: str, multi_line: bool = False) -> DataFrame:
-    """Positional all-text lines of every CSV file under `root`, with file path
-    and the ingestion-date parts discovered from folder names."""
-    df = (spark.read.schema(positional_schema()).options(**csv_options(multi_line))
-          .option("recursiveFileLookup", "false").option("pathGlobFilter", "*.csv")
-          .option("basePath", root).csv(f"{root.rstrip('/')}/raw/flights"))
-    return df.withColumn("_file", F.col("_metadata.file_path"))
+def _read_group(spark: SparkSession, root: str, header: str, files: list[str], multi_line: bool) -> DataFrame:
+    """The lines of files that share a header, each column as text under its own name."""
+    names = header_names(header)
+    fields = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(names))])
+    paths = [re.sub(r"([\[\]{}*?\\])", r"\\\1", unquote(f)) for f in sorted(files)]
+    df = spark.read.schema(fields).options(**csv_options(multi_line)).option(
+        "basePath", f"{root.rstrip('/')}/raw/flights").csv(paths)
+    values = [F.when(F.col(f"_c{i}") == _QUOTED_EMPTY, F.lit("")).otherwise(F.col(f"_c{i}")).alias(name)
+              for i, name in enumerate(names)]
+    return df.select(relative_path(F.col("_metadata.file_path"), root).alias("source_file"),
+                     *[F.col(p).cast("int").alias(p) for p in S.UPLOAD_PARTS], *values)
 
 
 def read_bronze(spark: SparkSession, root: str, multi_line: bool = False) -> DataFrame:
     """Every raw CSV line under the lake `root`, bound by header name.
 
     Returns `source_file` (relative to `root`), INT `year, month, day` of
-    the upload folder and every raw flight column as text. Repeated lines are
-    kept; files without lines and empty folders add no rows.
+    the upload folder, every raw flight column as text and then any other
+    columns that files have, by name. Repeated lines are kept; files without
+    lines and empty folders add no rows. A header whose names collide once
+    trimmed and lower-cased raises ValueError.
     """
-    lines = read_raw_lines(spark, root, multi_line)
-    bound = bind_by_header(lines, root=root)
-    return bound.select(
-        "source_file",
-        *[F.col(p).cast("int").alias(p) for p in S.UPLOAD_PARTS],
-        *S.RAW_COLUMNS,
-    )
+    groups = files_by_header(spark, f"{root.rstrip('/')}/raw/flights")
+    lineage = "source_file string, " + ", ".join(f"{p} int" for p in S.UPLOAD_PARTS)
+    known = spark.createDataFrame([], lineage + "".join(f", `{c}` string" for c in S.RAW_COLUMNS))
+    parts = [_read_group(spark, root, header, files, multi_line) for header, files in sorted(groups.items())]
+    united = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts, known)
+    return united.select(*known.columns, *sorted(set(united.columns) - set(known.columns)))

@@ -7,6 +7,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyway.session import new_run_dir
+
 
 def rebalanced(df: DataFrame, by: list[str]) -> DataFrame:
     """`df` laid out for a partitioned write: few tasks per partition value,
@@ -47,11 +49,17 @@ def write_single_file(df: DataFrame, path: str) -> None:
 
 
 def publish_tables(tables: dict[str, DataFrame], root: str) -> dict[str, str]:
-    """Write each named table to `root/name/`; returns the paths."""
-    paths = {}
+    """Write each named table to `root/name/`; returns the paths.
+
+    All tables are computed into a staging folder first, so a table that fails
+    leaves every published one as it was.
+    """
+    staged = {name: f"{new_run_dir(df.sparkSession, 'publish')}/{name}" for name, df in tables.items()}
+    for name, df in tables.items():
+        write_single_file(df, staged[name])
+    paths = {name: f"{root.rstrip('/')}/{name}" for name in tables}
     for name, df in tables.items():
-        paths[name] = f"{root.rstrip('/')}/{name}"
-        write_single_file(df, paths[name])
+        write_single_file(df.sparkSession.read.parquet(staged[name]), paths[name])
     return paths
 
 

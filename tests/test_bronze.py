@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from skyway.plans import raw_reports as R
 from skyway.sources.bronze import read_bronze
 
@@ -47,3 +49,20 @@ def test_header_checks(spark):
     full = ",".join(["AIRLINE", "FL_DATE"] + [c.upper() for c in R.S.FLIGHT_COLUMNS[2:]] + ["NOTE"])
     chk = R.check_upload_headers(spark.createDataFrame([("x", full)], "source_file string, header string")).first()
     assert chk["missing"] == [] and chk["extra"] == ["note"] and chk["reordered"] and not chk["matches"]
+
+
+def test_read_keeps_every_column_and_file(spark, scratch_dir):
+    day = "raw/flights/year=2023/month=01/day=03"
+    filler = ",".join(f"x{i}" for i in range(70))
+    _write(scratch_dir, f"{day}/a+b c.csv", f"TAIL,FL_DATE,{filler},DEST\nN1,2023-01-02,{',' * 69},ZZZ\n")
+    _write(scratch_dir, f"{day}/plain.csv", "FL_DATE,DEST\n2023-01-03,YYY\n2023-01-03,YYY\n")
+    rows = {r["source_file"]: r for r in read_bronze(spark, scratch_dir).collect()}
+    wide = rows[f"{day}/a+b c.csv"]
+    assert (wide["tail"], wide["fl_date"], wide["dest"], wide["x0"]) == ("N1", "2023-01-02", "ZZZ", None)
+    assert rows[f"{day}/plain.csv"]["tail"] is None and read_bronze(spark, scratch_dir).count() == 3
+
+
+def test_read_refuses_colliding_names(spark, scratch_dir):
+    _write(scratch_dir, "raw/flights/year=2023/month=01/day=03/a.csv", "FL_DATE, fl_date \n2023-01-02,2023-01-03\n")
+    with pytest.raises(ValueError, match="collides"):
+        read_bronze(spark, scratch_dir)

@@ -2,6 +2,8 @@
 
 import datetime as dt
 import os
+import subprocess
+import sys
 
 import pytest
 from pyspark.sql import functions as F
@@ -171,3 +173,26 @@ def test_partitioned_table_needs_partition_recovery(spark, sf0001, scratch_dir):
     assert spark.table("repair_test.silver_flights").count() == 0
     C.recover_partitions(spark, "repair_test.silver_flights")
     assert spark.table("repair_test.silver_flights").count() == L.read_silver(spark, silver_path).count()
+
+
+def test_a_failed_table_leaves_all_published_ones(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "gold")
+    old = {name: spark.createDataFrame([(1,)], "v int") for name in "abcde"}
+    L.publish_tables(old, root)
+    new = {name: spark.createDataFrame([(2,)], "v int") for name in "abcde"}
+    new["c"] = new["c"].select(F.raise_error(F.lit("fails on purpose")).alias("v"))
+    with pytest.raises(Exception, match="fails on purpose"):
+        L.publish_tables(new, root)
+    assert [spark.read.parquet(f"{root}/{name}").first()["v"] for name in "abcde"] == [1] * 5
+
+
+def test_local_session_without_a_checkpoint_folder(scratch_dir):
+    code = (
+        "from pyspark.sql import SparkSession\n"
+        "from skyway.session import shared_dir\n"
+        "spark = SparkSession.builder.master('local[1]').config('spark.ui.enabled', 'false').getOrCreate()\n"
+        "assert shared_dir(spark) == shared_dir(spark)\n"
+        "assert spark.range(3).checkpoint().count() == 3\n"
+    )
+    env = os.environ | {"PYTHONPATH": os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "TMPDIR": scratch_dir}
+    subprocess.run([sys.executable, "-c", code], cwd=scratch_dir, env=env, check=True)

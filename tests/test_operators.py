@@ -73,3 +73,8 @@ def test_scan_table(spark, scratch_dir):
     create_database(spark, "ops_test", os.path.join(scratch_dir, "db"))
     register_external_table(spark, "ops_test.t", [("x", "INT")], path)
     assert scan_table(spark, "ops_test.t").collect()[0]["x"] == 1
+
+
+def test_percentages_multiply_before_they_divide(spark):
+    row = spark.range(1).select(AG.pct(F.lit(23), F.lit(160)).alias("p"), AG.pct(F.lit(1), F.lit(0)).alias("none")).first()
+    assert row["p"] == 14.38 and row["none"] is None
