@@ -244,16 +244,19 @@ def _match_parts(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.
 def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """`doc_id`, `start` and `end` of byte ranges that together cover all repeats of `length` bytes; ranges may overlap."""
     shared_dir(docs.sparkSession)
-    found = _all_runs(docs, length).checkpoint()
-    kinds = found.groupBy("anchor", "whole").agg(F.count("*").alias("n"), F.sum("places").alias("places"), F.min("doc_id").alias("first_doc")).checkpoint()
-    anchors = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("places").alias("places")).where("places > 1").drop("places").checkpoint()
+    # Runs are worked out twice, which is cheaper than keeping the many whose anchor stands alone.
+    every = _all_runs(docs, length)
+    twice = every.groupBy("anchor").agg(F.sum("places").alias("places")).where("places > 1").select("anchor").checkpoint()
+    found = every.join(twice, "anchor").select("doc_id", "anchor", "whole").checkpoint()
+    kinds = found.groupBy("anchor", "whole").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_doc")).checkpoint()
+    anchors = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).checkpoint()
     parts = F.ceil(F.col("kinds") / PART_RUNS).cast("long")
     shared = kinds.join(anchors, "anchor").select("anchor", "whole", "n", "first_doc", "kinds", parts.alias("parts")).checkpoint()
     # A run to compare is told by its part, one that is a repeat throughout by part -1, and one that is both by -2 less its part.
     part = F.pmod(F.xxhash64("whole"), F.col("parts"))
     compared = (F.col("kinds") > 1) & ((F.col("n") == 1) | (F.col("first_doc") == F.col("doc_id")))
     role = F.when(F.col("n") == 1, part).when(compared, -2 - part).otherwise(F.lit(-1)).alias("role")
-    marked = found.select("doc_id", "anchor", "whole").distinct().join(shared, ["anchor", "whole"]).select("doc_id", F.struct("whole", "anchor", role, "parts").alias("run"))
+    marked = found.distinct().join(shared, ["anchor", "whole"]).select("doc_id", F.struct("whole", "anchor", role, "parts").alias("run"))
     by_doc = marked.groupBy("doc_id").agg(F.collect_list("run").alias("runs"))
     columns = "doc_id long, start long, end long, anchor long, part long, parts long, content binary"
 
