@@ -254,3 +254,97 @@ SELECT fl_date, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT _source_fi
        max(_upload_ts) AT TIME ZONE 'UTC' AS latest_upload_ts,
        CAST(max(CAST(_upload_ts AT TIME ZONE 'UTC' AS DATE) - fl_date) AS INTEGER) AS max_lag_days
 FROM ({dedup_sql(S.FLIGHT_KEY, latest=True, keep_arrival=True)}) GROUP BY fl_date"""
+
+DELAY_PROPAGATION_BY_TAIL_SQL = """
+WITH latest AS (
+  SELECT *, upper(tail_number) AS tail,
+         row_number() OVER (PARTITION BY upper(tail_number), fl_date, sched_dep ORDER BY leg_id DESC) AS k
+  FROM aircraft_legs WHERE tail_number IS NOT NULL AND fl_date IS NOT NULL AND sched_dep IS NOT NULL),
+ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY tail, fl_date ORDER BY sched_dep) AS n
+  FROM latest WHERE k = 1 AND cancelled IS DISTINCT FROM true),
+marked AS (
+  SELECT *, n > 1 AND coalesce(late_aircraft_delay > 0 AND NOT isnan(late_aircraft_delay), false) AS inherits
+  FROM ordered),
+roots AS (
+  SELECT *, max(CASE WHEN NOT inherits THEN n END) OVER (PARTITION BY tail, fl_date ORDER BY n) AS root FROM marked)
+SELECT r.leg_id AS root_leg_id, r.tail AS tail_number, r.fl_date, r.origin AS root_origin, r.arr_delay AS root_arr_delay,
+       count(*) AS legs_hit, sum(h.late_aircraft_delay) AS inherited_minutes, arg_max(h.dest, h.n) AS last_dest
+FROM roots r JOIN roots h ON r.tail = h.tail AND r.fl_date = h.fl_date AND r.n = h.root AND h.inherits
+WHERE NOT r.inherits GROUP BY ALL"""
+
+MISSED_CONNECTIONS_SQL = over_silver(f"""
+, f AS (
+  SELECT *, floor(crs_arr_time / 100) * 60 + crs_arr_time % 100 AS lands,
+         floor(crs_dep_time / 100) * 60 + crs_dep_time % 100 AS leaves
+  FROM silver),
+pairs AS (
+  SELECT a.dest AS airport,
+         a.cancelled = 1 OR b.cancelled = 1 OR a.diverted = 1
+           OR b.leaves - a.lands - coalesce(a.arr_delay, 0) + coalesce(b.dep_delay, 0) < 30 AS missed
+  FROM f a JOIN f b ON a.fl_date = b.fl_date AND a.airline = b.airline AND a.dest = b.origin
+  WHERE b.leaves - a.lands BETWEEN 45 AND 180 AND coalesce(a.crs_arr_time >= a.crs_dep_time, true))
+SELECT airport, count(*) AS connections, count(*) FILTER (WHERE missed) AS broken,
+       {_pct('count(*) FILTER (WHERE missed)', 'count(*)')} AS broken_pct
+FROM pairs GROUP BY airport""")
+
+_KEY = ", ".join(S.FLIGHT_KEY)
+_REPORTS = f"""SELECT * FROM ({dedup_sql([*S.FLIGHT_KEY, '_source_file'], latest=True, keep_arrival=True)})
+  WHERE _upload_ts IS NOT NULL"""
+_VALUES = f"row({', '.join(c for c in S.RAW_COLUMNS if c not in S.FLIGHT_KEY)})"
+
+SILVER_HISTORY_SQL = f"""
+WITH marked AS (
+  SELECT *, {_VALUES} IS DISTINCT FROM lag({_VALUES}) OVER (PARTITION BY {_KEY} ORDER BY _upload_ts, _source_file) AS changed
+  FROM ({_REPORTS}))
+SELECT {', '.join(S.RAW_COLUMNS)}, row_number() OVER w AS version, _source_file AS source_file,
+       _upload_ts AT TIME ZONE 'UTC' AS valid_from, lead(_upload_ts) OVER w AT TIME ZONE 'UTC' AS valid_to
+FROM marked WHERE changed WINDOW w AS (PARTITION BY {_KEY} ORDER BY _upload_ts, _source_file)"""
+
+
+def _impact_rows(table: str, entity: str, measure: str, figure: str, having: str = "") -> str:
+    """Figures over silver before each upload and with its corrections; `figure` uses {0} as the suffix of its columns."""
+    return f"""SELECT f AS source_file, ts AT TIME ZONE 'UTC' AS upload_ts, '{table}' AS gold_table, {entity} AS entity,
+  '{measure}' AS measure, {figure.replace('@', '')} AS figure_before, {figure.replace('@', '_after')} AS figure_after
+FROM silver_at GROUP BY f, ts, {entity} HAVING bool_or(fixed) {having}"""
+
+
+_IMPACT_COLUMNS = ["arr_delay", "dep_delay", "cancelled", *[c for c, _ in S.DELAY_CAUSES]]
+_IMPACT = [
+    *[_impact_rows(table, entity, f"avg_{c}", round2(f"avg({c}@)"))
+      for table, entity in (("avg_delay_by_airline", "airline"), ("monthly_delay_trend", "CAST(month(fl_date) AS VARCHAR)"))
+      for c in ("arr_delay", "dep_delay")],
+    _impact_rows("cancellation_by_airline", "airline", "total_cancelled", "CAST(sum(cancelled@) AS DOUBLE)"),
+    _impact_rows("cancellation_by_airline", "airline", "cancellation_rate_pct",
+                 round2("CAST(sum(cancelled@) AS DOUBLE) / count(*) * 100")),
+    _impact_rows("most_delayed_routes", "origin || '>' || dest", "avg_arr_delay", round2("avg(arr_delay@)"),
+                 "AND count(*) >= 10"),
+    *[_impact_rows("delay_cause_breakdown", f"'{label}'", "total_delay_minutes", round2(f"CAST(sum({c}@) AS DOUBLE)", 0))
+      for c, label in S.DELAY_CAUSES],
+]
+# Silver is rebuilt as it stood before every upload, which only small tables allow.
+LATE_CORRECTION_IMPACT_SQL = f"""
+WITH reports AS ({_REPORTS}),
+arrivals AS (SELECT DISTINCT _source_file AS f, _upload_ts AS ts FROM reports),
+before AS (
+  SELECT a.f, a.ts, r.*, row_number() OVER (PARTITION BY a.f, {_KEY} ORDER BY _upload_ts DESC, _source_file DESC) AS k
+  FROM arrivals a JOIN reports r ON r._upload_ts < a.ts OR (r._upload_ts = a.ts AND r._source_file < a.f)),
+silver_at AS (
+  SELECT b.*, n._source_file IS NOT NULL AS fixed,
+         {', '.join(f'CASE WHEN n._source_file IS NULL THEN b.{c} ELSE n.{c} END AS {c}_after' for c in _IMPACT_COLUMNS)}
+  FROM before b LEFT JOIN reports n ON n._source_file = b.f AND {' AND '.join(f'n.{k} = b.{k}' for k in S.FLIGHT_KEY)}
+  WHERE b.k = 1)
+SELECT *, {round2('figure_after - figure_before')} AS moved FROM ({' UNION ALL '.join(_IMPACT)})"""
+
+UPLOAD_TO_GOLD_LATENCY_SQL = f"""
+WITH runs AS (
+  SELECT pipeline_name, run_id, TRY_CAST(start_time AS TIMESTAMPTZ) AS s, TRY_CAST(end_time AS TIMESTAMPTZ) AS e
+  FROM ({CURRENT_RUNS_SQL}) WHERE status = 'SUCCEEDED'),
+carried AS (
+  SELECT u.source_file, u.upload_ts, r.*,
+         row_number() OVER (PARTITION BY u.source_file ORDER BY r.e NULLS LAST, r.pipeline_name, r.run_id) AS k
+  FROM uploads u LEFT JOIN runs r ON r.s >= u.upload_ts AND r.e >= r.s
+  WHERE u.source_file LIKE '%.csv' AND u.source_file IN (SELECT source_file FROM flight_records))
+SELECT source_file, upload_ts AT TIME ZONE 'UTC' AS upload_ts, pipeline_name, run_id,
+       (epoch_us(e) - epoch_us(upload_ts)) / 60000000.0 AS minutes_to_gold
+FROM carried WHERE k = 1"""

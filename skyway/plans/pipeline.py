@@ -144,7 +144,7 @@ CATALOG_REPORT_SCHEMA = T.StructType([
     T.StructField("partition_count", T.LongType()),
 ])
 
-_GOLD_DDL = {
+GOLD_COLUMNS = {
     "avg_delay_by_airline": [("airline", "STRING"), ("avg_arr_delay", "DOUBLE"), ("avg_dep_delay", "DOUBLE"),
                              ("total_flights", "BIGINT")],
     "cancellation_by_airline": [("airline", "STRING"), ("total_flights", "BIGINT"), ("total_cancelled", "DOUBLE"),
@@ -162,7 +162,7 @@ def register_lake_catalog(spark: SparkSession, database: str, silver_path: str,
     """Register the five gold tables and partitioned `silver_flights`, repair
     silver's partitions, and report rows and partitions each table shows."""
     C.create_database(spark, database, location)
-    for name, cols in _GOLD_DDL.items():
+    for name, cols in GOLD_COLUMNS.items():
         C.register_external_table(spark, f"{database}.{name}", cols + [("ingestion_timestamp", "TIMESTAMP")],
                                   f"{gold_root.rstrip('/')}/{name}")
     silver_name = f"{database}.silver_flights"
@@ -170,7 +170,7 @@ def register_lake_catalog(spark: SparkSession, database: str, silver_path: str,
                               partitioned_by=[("year", "INT"), ("month", "INT"), ("day", "INT")])
     C.recover_partitions(spark, silver_name)
     report = []
-    for name in [*_GOLD_DDL, "silver_flights"]:
+    for name in [*GOLD_COLUMNS, "silver_flights"]:
         full = f"{database}.{name}"
         report.append((name, spark.table(full).count(), C.partition_count(spark, full)))
     return spark.createDataFrame(report, CATALOG_REPORT_SCHEMA)

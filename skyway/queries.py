@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from skyway import schema as S
 
 from skyway.plans import analytics as A
+from skyway.plans import connections as CN
 from skyway.plans import gold as G
+from skyway.plans import history as H
 from skyway.plans import models as M
 from skyway.plans import network as N
 from skyway.plans import pipeline as P
@@ -279,8 +281,42 @@ def dedup_keep_first(spark: SparkSession, folder: str) -> DataFrame:
     return SV.dedup_keep_first(T.flight_records(spark, folder), T.uploads(spark, folder))
 
 
+def silver_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each flight with the time span in which it was current."""
+    run = new_run_dir(spark, "history")
+    return H.merge_history(spark, T.flight_records(spark, folder), T.uploads(spark, folder), f"{run}/silver_history")
+
+
+def late_correction_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each upload's corrections of known flights moved the gold figures."""
+    return H.late_correction_impact(T.flight_records(spark, folder), T.uploads(spark, folder))
+
+
+# How delays travel.
+
+def delay_propagation_by_tail(spark: SparkSession, folder: str) -> DataFrame:
+    """Late legs that pass their delay on to the aircraft's next legs."""
+    return CN.delay_chains(T.aircraft_legs(spark, folder))
+
+
+def missed_connections(spark: SparkSession, folder: str) -> DataFrame:
+    """Per airport: same-airline connections offered, and those that break."""
+    return CN.missed_connections(silver(spark, folder))
+
+
+def restore_missing_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver's times, with gaps filled where a flight's other times determine them."""
+    return CN.restore_missing_times(silver(spark, folder))
+
+
 # The run log.
 
+def upload_to_gold_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per data file: the run that first carried it into gold, and how long that took."""
+    return RL.upload_to_gold_latency(T.flight_records(spark, folder), T.uploads(spark, folder),
+                                     RL.current_runs(T.run_events(spark, folder)))
+
+
 def current_runs(spark: SparkSession, folder: str) -> DataFrame:
     """One current row per run of the refresh job."""
     return RL.current_runs(T.run_events(spark, folder))

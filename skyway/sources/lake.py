@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skyway.session import new_run_dir
 
@@ -68,6 +69,17 @@ def read_silver(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def read_if_present(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """The Parquet data set at `path`, or None while nothing has been written there."""
+    try:
+        return (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
+    except AnalysisException as e:
+        cond = e.getCondition() or ""
+        if "PATH_NOT_FOUND" in cond or "UNABLE_TO_INFER_SCHEMA" in cond:
+            return None
+        raise
+
+
 def require_non_empty(spark: SparkSession, path: str) -> DataFrame:
     """Read silver, refusing a missing data set and one without rows.
 

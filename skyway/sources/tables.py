@@ -27,6 +27,11 @@ def uploads(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "uploads")
 
 
+def aircraft_legs(spark: SparkSession, folder: str) -> DataFrame:
+    """Reported legs of each aircraft, with tail numbers."""
+    return read_table(spark, folder, "aircraft_legs")
+
+
 def run_events(spark: SparkSession, folder: str) -> DataFrame:
     """Run-log records of the refresh job."""
     return read_table(spark, folder, "run_events")

@@ -54,7 +54,7 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with the lake tables of `folder` registered as views."""
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in ["flight_records", "uploads", "run_events"]:
+    for t in ["flight_records", "uploads", "run_events", "aircraft_legs"]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 
