@@ -85,13 +85,17 @@ def silver_to_gold(spark: SparkSession, silver_path: str, gold_root: str, at: dt
 
 @dataclass
 class LakePaths:
-    """Locations of one lake: raw input, silver, gold and the run log."""
+    """Locations of one lake: raw input, silver, gold and the run log.
+
+    `silver_table` names the catalog table over silver, if it is registered.
+    """
 
     raw: str
     silver: str
     gold: str
     run_log: str
     quarantine: str | None = None
+    silver_table: str | None = None
 
 
 def _with_retry(stage: Callable[[], object], retries: int) -> object:
@@ -115,8 +119,9 @@ def refresh_lake(spark: SparkSession, raw: DataFrame, uploads: DataFrame, paths:
 
     Appends RUNNING before any work, then SUCCEEDED, or FAILED with the error
     as JSON. A stage may be retried `retries` times. When silver fails, gold is
-    not touched and the error is raised after logging. Returns the records
-    this run appended.
+    not touched and the error is raised after logging. A registered silver
+    table shows the new flight dates afterwards. Returns the records this run
+    appended.
     """
     start = dt.datetime.now(dt.timezone.utc)
     run_id = iso_utc(start)
@@ -127,6 +132,8 @@ def refresh_lake(spark: SparkSession, raw: DataFrame, uploads: DataFrame, paths:
     at = start
     try:
         _with_retry(lambda: bronze_to_silver(raw, uploads, paths.silver, at, paths.quarantine), retries)
+        if paths.silver_table:
+            C.recover_partitions(spark, paths.silver_table)
         _with_retry(lambda: silver_to_gold(spark, paths.silver, paths.gold, at).collect(), retries)
     except Exception as e:
         records.append(RunRecord(status="FAILED", end_time=iso_utc(dt.datetime.now(dt.timezone.utc)),

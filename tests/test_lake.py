@@ -95,6 +95,19 @@ def test_refresh_logs_success_and_failure(spark, scratch_dir):
     assert spark.read.parquet(os.path.join(paths.gold, "avg_delay_by_airline")).collect() == gold_before
 
 
+def test_refresh_shows_new_dates_in_the_catalog(spark, scratch_dir):
+    ups = uploads_for(spark, {A: dt.datetime(2023, 1, 6)})
+    paths = P.LakePaths(raw="raw", silver=os.path.join(scratch_dir, "s"), gold=os.path.join(scratch_dir, "g"),
+                        run_log=os.path.join(scratch_dir, "log"))
+    P.refresh_lake(spark, raw_rows(spark, [flight(source_file=A)]), ups, paths, "job")
+    P.register_lake_catalog(spark, "lake_refresh", paths.silver, paths.gold, location=os.path.join(scratch_dir, "db"))
+    paths.silver_table = "lake_refresh.silver_flights"
+    later = [flight(source_file=A, fl_date=f"2023-01-0{day}") for day in (3, 4)]
+    P.refresh_lake(spark, raw_rows(spark, later), ups, paths, "job")
+    assert sorted(r["day"] for r in spark.table(paths.silver_table).collect()) == [3, 4]
+    assert spark.sql(f"SHOW PARTITIONS {paths.silver_table}").count() == 2
+
+
 def test_upsert_equals_rebuild(spark, sf0001):
     got = Q.silver_upsert_latest(spark, sf0001).drop("ingestion_timestamp")
     exp = Q.silver(spark, sf0001).drop("ingestion_timestamp")
