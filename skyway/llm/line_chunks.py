@@ -1,10 +1,10 @@
 """Remove passages of several lines that repeat anywhere in a corpus.
 
-Texts are cut into chunks of lines where a rolling hash over the hashes of
-neighbouring lines says so. The cuts depend on the lines around them alone, so
-a passage is cut alike wherever it stands, and lines added before it don't
-shift its chunks. Of chunks with the same bytes the one in the document with
-the smallest id stays.
+Every two neighbouring lines are looked up in the whole corpus. A passage that
+stands in two places shares all its pairs of lines, so the pairs found twice
+cover it from its first line to its last, however short it is and whatever
+stands around it. Of each pair the first place in the document with the
+smallest id stays, so every line that goes still stands somewhere.
 """
 
 from __future__ import annotations
@@ -18,98 +18,109 @@ from pyspark.sql import functions as F
 
 from skyway.llm.batches import slices, with_results
 
-#: Lines that a rolling hash spans, the fewest lines between cuts, and one in how many places after them is a cut.
-WINDOW, LEAST_LINES, MEAN_LINES = 2, 2, 3
-MODULUS, BASE = (1 << 61) - 1, 1_000_003
 
+def _bytes(line: str) -> bytes:
+    return line.encode("utf-8", "surrogatepass")
 
-def chunk_lines(text: str) -> list[list[str]]:
-    """The lines of `text` in content-defined chunks."""
-    lines = text.split("\n")
-    hashes = [xxhash.xxh3_64_intdigest(line.encode("utf-8", "surrogatepass")) for line in lines]
-    drop = pow(BASE, WINDOW, MODULUS)
-    chunks, begun, rolling = [], 0, 0
-    for i, value in enumerate(hashes):
-        rolling = (rolling * BASE + value - (hashes[i - WINDOW] * drop if i >= WINDOW else 0)) % MODULUS
-        if i + 1 - begun >= LEAST_LINES and rolling % MEAN_LINES == 0:
-            chunks.append(lines[begun : i + 1])
-            begun = i + 1
-    if begun < len(lines):
-        chunks.append(lines[begun:])
-    return chunks
 
+def pair_places(lines: list[str]) -> dict[bytes, list[int]]:
+    """Where each pair of neighbouring lines begins, by the two lines' hashes. Pairs of blank lines are left out."""
+    hashes = [xxhash.xxh3_64_digest(_bytes(line)) for line in lines]
+    filled = [bool(line.strip()) for line in lines]
+    places: dict[bytes, list[int]] = {}
+    for i in range(len(lines) - 1):
+        if filled[i] or filled[i + 1]:
+            places.setdefault(hashes[i] + hashes[i + 1], []).append(i)
+    return places
 
-def _candidate(chunk: list[str]) -> bytes | None:
-    """The bytes of a chunk that may be removed: one of several lines, not all blank."""
-    if len(chunk) < 2:
-        return None
-    content = "\n".join(chunk)
-    return None if content.isspace() or not content else content.encode("utf-8", "surrogatepass")
 
+def _after_first(places: list[int]) -> list[int]:
+    """The places that share no line with the first one."""
+    return [i for i in places if i > places[0] + 1]
 
-def chunks(docs: DataFrame, with_content: bool) -> DataFrame:
-    """`doc_id` and `hash` of every chunk of several lines, with its bytes as `content` if asked for."""
+
+def pairs(docs: DataFrame) -> DataFrame:
+    """`doc_id` and `pair` of the pairs of lines in each text, and `n`, 2 if the text repeats the pair, else 1."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                ids, contents = [], []
+                ids, found, n = [], [], []
                 for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
-                    found = [c for c in map(_candidate, chunk_lines(text or "")) if c is not None]
-                    ids += [doc_id] * len(found)
-                    contents += found
-                hashes = [xxhash.xxh3_64_intdigest(c) - (1 << 63) for c in contents]
-                columns = {"doc_id": pa.array(ids, pa.int64()), "hash": pa.array(hashes, pa.int64())}
-                yield pa.RecordBatch.from_pydict(columns | ({"content": pa.array(contents, pa.binary())} if with_content else {}))
+                    places = pair_places((text or "").split("\n"))
+                    ids += [doc_id] * len(places)
+                    found += places
+                    n += [2 if _after_first(at) else 1 for at in places.values()]
+                yield pa.RecordBatch.from_pydict({"doc_id": pa.array(ids, pa.int64()), "pair": pa.array(found, pa.binary()), "n": pa.array(n, pa.int64())})
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, pair binary, n long")
+
+
+def ambiguous_hashes(docs: DataFrame) -> DataFrame:
+    """Each `hash` that lines with different bytes share."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                lines = list({_bytes(line) for text in part.column("text").to_pylist() for line in (text or "").split("\n")})
+                hashes = [xxhash.xxh3_64_digest(line) for line in lines]
+                yield pa.RecordBatch.from_pydict({"hash": pa.array(hashes, pa.binary()), "line": pa.array(lines, pa.binary())})
 
-    schema = "doc_id long, hash long" + ", content binary" * with_content
-    return docs.select("doc_id", "text").mapInArrow(run, schema)
+    lines = docs.select("text").mapInArrow(run, "hash binary, line binary").distinct()
+    return lines.groupBy("hash").agg(F.count("*").alias("kinds")).where("kinds > 1").select("hash")
 
 
-def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """`hash` and `first_doc` of every chunk that occurs more than once.
+def repeated_pairs(docs: DataFrame) -> DataFrame:
+    """`pair` and `first_doc` of every pair of lines that occurs more than once.
 
-    Chunks are compared by their bytes. Should different chunks share a hash,
-    none of them is returned, so no text goes that stands nowhere else.
+    Lines are compared by their bytes. Should different lines share a hash, no
+    pair with them is returned, so no text goes that stands nowhere else.
     """
-    same = chunks(docs, with_content=True).groupBy("hash", "content").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_doc"))
-    by_hash = same.groupBy("hash").agg(F.count("*").alias("kinds"), F.sum("n").alias("n"), F.min("first_doc").alias("first_doc"))
-    return by_hash.where("kinds = 1 AND n > 1").select("hash", "first_doc")
+    found = pairs(docs).groupBy("pair").agg(F.sum("n").alias("n"), F.min("doc_id").alias("first_doc")).where("n > 1")
+    shared = F.expr("hash = substring(pair, 1, 8) OR hash = substring(pair, 9, 8)")
+    return found.join(F.broadcast(ambiguous_hashes(docs)), shared, "left_anti").select("pair", "first_doc")
+
+
+def _repeated_lines(lines: list[str], first_doc: dict[bytes, int], doc_id: int) -> list[bool]:
+    """Which lines of a document go, given the repeated pairs in it and the document that keeps each."""
+    gone = [False] * len(lines)
+    for pair, places in pair_places(lines).items():
+        if pair in first_doc:
+            for i in _after_first(places) if first_doc[pair] == doc_id else places:
+                gone[i] = gone[i + 1] = True
+    last = None  # a line that goes and has only blank ones after it so far
+    for i, line in enumerate(lines):
+        if gone[i]:
+            if last is not None:
+                gone[last:i] = [True] * (i - last)
+            last = i
+        elif line.strip():
+            last = None
+    return gone
 
 
 def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """`docs` without the repeated chunks in `text`, and with `n_lines` and `n_removed`, its lines before and those removed.
+    """`docs` without the repeated passages in `text`, and with `n_lines` and `n_removed`, its lines before and those removed.
 
     A null text stays null and has no lines; an empty one has one empty line. A
-    document that repeats others throughout keeps an empty text. Rows with the
-    same doc_id count as one document.
+    document that repeats others throughout keeps an empty text. Blank lines
+    between lines that go, go too. Rows with the same doc_id count as one document.
     """
-    found = chunks(docs, with_content=False).distinct().join(repeated_chunks(docs), "hash")
-    by_doc = found.groupBy("doc_id").agg(F.map_from_entries(F.collect_list(F.struct("hash", "first_doc"))).alias("_repeated"))
+    found = pairs(docs).select("doc_id", "pair").join(repeated_pairs(docs), "pair")
+    by_doc = found.groupBy("doc_id").agg(F.map_from_entries(F.collect_set(F.struct("pair", "first_doc"))).alias("_repeated"))
     columns = [f.name for f in docs.schema.fields if f.name.lower() not in ("n_lines", "n_removed")]
     joined = docs.select(columns).join(by_doc, "doc_id", "left")
 
     def start():
         def remove(texts, doc_ids, repeated):
-            kept, lines, removed = [], [], []
+            kept, n_lines, removed = [], [], []
             for text, doc_id, entries in zip(texts, doc_ids, repeated):
-                first_doc, stay = dict(entries or ()), []
-                lines.append(text.count("\n") + 1 if text is not None else 0)
-                if not first_doc:
-                    kept.append(text)
-                    removed.append(0)
-                    continue
-                for chunk in chunk_lines(text or ""):
-                    content = _candidate(chunk)
-                    digest = content and xxhash.xxh3_64_intdigest(content) - (1 << 63)
-                    if digest not in first_doc:
-                        stay += chunk
-                    elif first_doc[digest] == doc_id:  # its first place in this document stays
-                        stay += chunk
-                        first_doc[digest] = None
-                kept.append("\n".join(stay))
-                removed.append(lines[-1] - len(stay))
-            return [pa.array(kept, pa.string()), pa.array(lines, pa.int64()), pa.array(removed, pa.int64())]
+                lines = text.split("\n") if text is not None else []
+                n_lines.append(len(lines))
+                gone = _repeated_lines(lines, dict(entries), doc_id) if entries else []
+                removed.append(sum(gone))
+                kept.append("\n".join(line for line, goes in zip(lines, gone) if not goes) if removed[-1] else text)
+            return [pa.array(kept, pa.string()), pa.array(n_lines, pa.int64()), pa.array(removed, pa.int64())]
 
         return remove
 

@@ -90,8 +90,26 @@ def test_line_chunks_keep_one_copy_of_a_shared_passage(spark):
         lines = got[i]["text"].split("\n")
         assert set(own) <= set(lines)
         if i % 2 and i > 1:
-            # The chunks at both ends of the passage hold lines of the document, too, and so stay.
-            assert 15 <= got[i]["n_removed"] <= 30 and len(lines) + got[i]["n_removed"] == 34
+            assert got[i]["n_removed"] == 30 and lines == own
+
+
+def test_short_passages_between_unlike_lines_go(spark):
+    rng = random.Random(4)
+    line = lambda: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(6))  # invented prose
+    rows, want = [], {}
+    for n in (2, 3, 4, 6) * 10:
+        passage = [line() for _ in range(n)]
+        passage[1:1] = ["", "", ""] if n == 6 else []
+        for copy in range(2):
+            own = [line() for _ in range(6)]
+            want[len(rows)] = "\n".join(own if copy else own[:3] + passage + own[3:])
+            rows.append((len(rows), "\n".join(own[:3] + passage + own[3:])))
+    single = line()  # one line alone is no passage
+    for text in (f"{line()}\n{single}\n{line()}", f"{line()}\n{single}\n{line()}", "a\na\na"):
+        want[len(rows)] = text
+        rows.append((len(rows), text))
+    got = line_chunks.remove_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["text"] for r in got} == want
 
 
 def test_simhash_matches_brute_force(spark, odd_docs):
