@@ -90,7 +90,7 @@ def runs(content: bytes, length: int, rolling: RollingHash) -> tuple[np.ndarray,
     # A shorter string is the anchor of a window if it equals the largest minimum of all windows that hold it.
     edge = np.zeros(width - 1, np.uint64)
     held = np.flatnonzero(~_sliding_minimum(~np.concatenate([edge, anchors, edge]), width) == shorter)
-    near = (shorter[held[1:]] == shorter[held[:-1]]) & (np.diff(held) < width)
+    near = (shorter[held[1:]] == shorter[held[:-1]]) & (np.diff(held) <= width)
     first = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1]))
     last = np.append(first[1:], len(anchors))
     whole = rolling.between(prefixes, first, last - 1 + length) ^ (last - first).astype(np.uint64)

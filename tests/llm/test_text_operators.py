@@ -78,6 +78,15 @@ def test_repeats_match_brute_force(spark, monkeypatch, part_runs):
     assert got == brute_force_repeats({i: (t or "").encode() for i, t in enumerate(texts)}, 40)
 
 
+@pytest.mark.parametrize("length", [40, 41])
+def test_repeats_at_the_width_of_an_anchor_window(spark, length):
+    rng = random.Random(6)
+    for period in range(length - length // 2 - 1, length - length // 2 + 4):
+        line = "".join(rng.choices("abcdefgh", k=period - 1)) + "\n"
+        got = repeats.remove_repeats(spark.createDataFrame([(1, line * 5)], "doc_id long, text string"), length=length).first()
+        assert {1: (got["n_bytes"], len(got["spans"]), bytes(got["kept"]))} == brute_force_repeats({1: (line * 5).encode()}, length)
+
+
 def test_line_chunks_keep_one_copy_of_a_shared_passage(spark):
     rng = random.Random(1)
     line = lambda: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(6))  # invented prose
