@@ -120,7 +120,9 @@ def nearest_rows(embeddings: DataFrame, is_query, k: int, recall: float = RECALL
     rows = embeddings.where(F.exists("embedding", lambda x: x != 0))
     trees = {}
     sample = usable(rows).orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).toArrow()
-    vectors = sample["embedding"].to_pylist()
+    # Copies of a row would pass for its neighbours and make few visits look enough.
+    different = np.sort(np.unique(sample["vec_id"].to_numpy(), return_index=True)[1])
+    vectors = sample["embedding"].take(different).to_pylist()
     for length in {len(v) for v in vectors}:
         same = np.array([v for v in vectors if len(v) == length], np.float64)
         tree = KMeansTree(same)
@@ -142,7 +144,7 @@ def nearest_rows(embeddings: DataFrame, is_query, k: int, recall: float = RECALL
                 product = queries[wanted] @ vectors[rows].T
                 needed = best.needed[wanted, None]
                 if len(rows) > 2 * best.k:
-                    needed = np.maximum(needed, np.partition(product, -best.k - 1, axis=1)[:, -best.k - 1, None])
+                    needed = np.maximum(needed, best.needed_among(vec_ids[rows], product))
                 query, row = np.nonzero(product >= needed - 1e-9 * np.abs(needed))
                 pairs.append((wanted[query], rows[row]))
             query, row = (np.concatenate(p) for p in zip(*pairs)) if pairs else (np.array([], int), np.array([], int))

@@ -58,8 +58,8 @@ def largest_products(embeddings: DataFrame, is_query, k: int, scale: int = SCALE
                 rows, wanted = rows[possible.any(axis=0)], wanted[possible.any(axis=1)]
             product = queries[wanted] @ vectors[rows].T
             needed = best.needed[wanted, None]
-            if len(rows) > 2 * best.k:  # the k + 1 best of the batch suffice, one of them may be the query's own row
-                needed = np.maximum(needed, np.partition(product, -best.k - 1, axis=1)[:, -best.k - 1, None])
+            if len(rows) > 2 * best.k:
+                needed = np.maximum(needed, best.needed_among(vec_ids[rows], product))
             query, row = np.nonzero(product >= needed)
             best.add(wanted[query], vec_ids[rows[row]], product[query, row])
 

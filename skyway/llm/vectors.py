@@ -35,7 +35,7 @@ def matrix(column: pa.Array) -> np.ndarray:
 
 
 class Best:
-    """The `k` best scores of each query so far, ties to the smaller id."""
+    """The `k` best ids of each query so far with their best scores, ties to the smaller id."""
 
     def __init__(self, query_ids: np.ndarray, k: int):
         self.query_ids, self.k = query_ids, k
@@ -49,6 +49,9 @@ class Best:
         query = np.concatenate([self.query, query[other]])
         vec_id = np.concatenate([self.vec_id, vec_id[other]])
         score = np.concatenate([self.score, score[other]])
+        order = np.lexsort((-score, vec_id, query))  # a repeated id takes one place, with its best score
+        new = np.append(True, (np.diff(query[order]) != 0) | (np.diff(vec_id[order]) != 0))[: len(order)]
+        query, vec_id, score = query[order[new]], vec_id[order[new]], score[order[new]]
         order = np.lexsort((vec_id, -score, query))
         query = query[order]
         place = np.arange(len(query)) - np.searchsorted(query, query)
@@ -57,6 +60,19 @@ class Best:
         last = place == self.k - 1
         self.needed[query[last]] = score[order[last]]
 
+    def needed_among(self, vec_ids: np.ndarray, product: np.ndarray) -> np.ndarray:
+        """What a row must reach to be among the best of its batch, given a row of products for each query.
+
+        The `k` + 1 best ids suffice, as one of them may be the query's own.
+        """
+        order = np.argsort(vec_ids, kind="stable")
+        first = np.unique(vec_ids[order], return_index=True)[1]
+        if len(first) <= self.k:
+            return np.full((len(product), 1), -np.inf)
+        if len(first) < len(order):
+            product = np.maximum.reduceat(product[:, order], first, axis=1)
+        return np.partition(product, -self.k - 1, axis=1)[:, -self.k - 1, None]
+
 
 def search(
     embeddings: DataFrame,

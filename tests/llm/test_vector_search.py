@@ -48,6 +48,13 @@ def test_neighbours_recall(spark):
     assert len(recall) == len(found) and np.mean(recall) >= 0.9
 
 
+def test_repeated_rows_count_once(spark):
+    _, embeddings = table(spark)
+    copies = embeddings.union(embeddings).union(embeddings).coalesce(1).sortWithinPartitions("vec_id")
+    for search in (top_k.ten_largest_products, neighbours.twenty_nearest_rows):
+        assert sorted(search(copies).collect()) == sorted(search(embeddings).collect())
+
+
 def test_few_or_no_rows(spark):
     _, embeddings = table(spark)
     for search in (top_k.ten_largest_products, neighbours.twenty_nearest_rows):
