@@ -19,8 +19,8 @@ from skyway.session import shared_dir
 WEIGHTS = (3, 1, 2)
 #: Words that a mix takes for each word of its documents, and the most of one source or document.
 SHARE, LIMIT = 1.5, 2.0
-#: The knapsack fits the last words of a budget, at most this many.
-FITTED_WORDS = 1 << 14
+#: The knapsack fits the last words of a budget: so many or the longest document's at first, and at most so many or twice the longest's.
+FITTED_WORDS, MOST_FITTED_WORDS = 1 << 14, 1 << 22
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -41,41 +41,65 @@ def targets(sizes: dict[str, int], weights: dict[str, float], share: float, limi
         full |= {s: limit * sizes[s] for s in above}
 
 
-def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int) -> np.ndarray:
-    """How many documents of each length to take, so that their words come as near to `budget` as they can from below."""
-    total = int((lengths * counts).sum())
+def _largest_sum(lengths: np.ndarray, counts: np.ndarray, limit: int, order: np.ndarray) -> np.ndarray:
+    """How many of each length, at most `counts`, make the largest sum up to `limit`; lengths are tried in `order`."""
     taken = np.zeros(len(lengths), np.int64)
-    if not total or budget <= 0:
-        return taken
-    taken = np.minimum(np.floor(counts * (budget / total)).astype(np.int64), counts)
-    left = budget - int((lengths * taken).sum())
-    for i in np.random.default_rng(seed).permutation(len(lengths)):
-        if left <= FITTED_WORDS:
-            break
-        if taken[i] < counts[i] and 0 < lengths[i] <= left:
-            taken[i] += 1
-            left -= int(lengths[i])
-    # The bits of `reached` are the sums that documents not yet taken can make.
-    left = min(left, FITTED_WORDS)
-    within, reached, steps = (1 << left + 1) - 1, 1, []
-    for i in np.flatnonzero((taken < counts) & (lengths > 0) & (lengths <= left)):
-        steps.append((i, reached))
-        more = reached
-        for _ in range(min(int(counts[i] - taken[i]), left // int(lengths[i]))):
-            more = more << int(lengths[i]) & within
-            if not more:
-                break
-            reached |= more
-        if reached >> left:
+    # The bits of `reached` are the sums found so far, and `made_by` tells the group of documents that each was first made with.
+    within, reached, groups = (1 << limit + 1) - 1, 1, []
+    made_by = np.zeros(limit + 1, np.int32)
+    for i in order:
+        left, n = min(int(counts[i]), limit // int(lengths[i])), 1
+        while left > 0:  # groups of 1, 2, 4 and so on make every number of documents
+            n = min(n, left)
+            new = (reached << n * int(lengths[i]) & within) & ~reached
+            if new:
+                bits = np.unpackbits(np.frombuffer(new.to_bytes(limit // 8 + 1, "little"), np.uint8), bitorder="little")
+                made_by[np.flatnonzero(bits)] = len(groups)
+                groups.append((i, n))
+                reached |= new
+            left, n = left - n, 2 * n
+        if reached >> limit:
             break
     rest = reached.bit_length() - 1
-    for i, before in reversed(steps):
-        while not before >> rest & 1:
-            rest -= int(lengths[i])
-            taken[i] += 1
+    while rest:
+        i, n = groups[made_by[rest]]
+        taken[i] += n
+        rest -= n * int(lengths[i])
     return taken
 
 
+def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int) -> np.ndarray:
+    """How many documents of each length to take, so that their words come as near to `budget` as they can from below.
+
+    If words stay missing, the knapsack takes over more and more of the budget
+    from the equal share, up to all of it or `MOST_FITTED_WORDS`.
+    """
+    best = np.zeros(len(lengths), np.int64)
+    filled = (lengths > 0) & (counts > 0)
+    if not filled.any() or budget <= 0:
+        return best
+    total, longest, unit = int((lengths * counts).sum()), int(lengths[filled].max()), int(np.gcd.reduce(lengths[filled]))
+    goal = min(budget - budget % unit, total)
+    order = np.random.default_rng(seed).permutation(np.flatnonzero(filled))
+    fitted, most, shared = max(FITTED_WORDS, longest), max(MOST_FITTED_WORDS, 2 * longest), goal
+    while True:
+        taken = np.minimum(np.floor(counts * (shared / total)).astype(np.int64), counts) * filled
+        left = goal - int((lengths * taken).sum())
+        for i in order:
+            if left <= fitted:
+                break
+            more = min(int(counts[i] - taken[i]), 1 + (left - fitted) // int(lengths[i]) if shared < goal else 1)
+            taken[i] += more
+            left -= more * int(lengths[i])
+        taken += _largest_sum(lengths, counts - taken, left, order)
+        if (lengths * taken).sum() > (lengths * best).sum():
+            best = taken
+        if (lengths * best).sum() == goal or fitted >= min(goal, most):
+            return best
+        fitted = min(2 * fitted, most)
+        shared = max(goal - fitted, 0)
+
+
 def mix_sources(
     docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE, limit: float = LIMIT, seed: int = 0
 ) -> DataFrame:

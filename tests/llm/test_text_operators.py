@@ -178,6 +178,17 @@ def test_budget_is_fitted_exactly_where_lengths_allow():
     assert not mixing.fit_budget(np.array([0]), np.array([4]), 0, seed=0).any()
 
 
+@pytest.mark.parametrize("lengths, counts, budget, want", [
+    ([40_000, 70_000, 80_000, 110_000], [1, 1, 1, 1], 150_000, 150_000),
+    ([50_000, 70_000], [2, 1], 90_000, 70_000),  # an equal share would take one of the first
+    ([0, 30_000, 45_001], [3, 4, 2], 150_002, 150_002),
+])
+def test_budget_is_fitted_with_long_documents(lengths, counts, budget, want):
+    for seed in range(8):
+        take = mixing.fit_budget(np.array(lengths), np.array(counts), budget, seed)
+        assert (take <= counts).all() and int((take * lengths).sum()) == want
+
+
 def test_language_of_held_out_documents(spark, odd_docs, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     truth = dict(docs.select("doc_id", "lang").collect())
