@@ -2,7 +2,7 @@
 
 Labels exist for documents only, so tokens are labelled first: a token of a
 toxic document counts as toxic if its word, or the beginning of it, occurs in
-many toxic documents and hardly in others. A two-state field learns from these
+many toxic documents and surely far less often in others. A two-state field learns from these
 tokens. Its forward-backward marginals say how likely each word of a text is
 toxic; they mark the offending spans and add up to the score of the document.
 """
@@ -28,8 +28,12 @@ PREFIXES = (4, 5, 6)
 #: Labelled documents that the field learns from, at most, of each label; features and token windows it learns.
 SAMPLE_DOCS = {1: 2_000, 0: 6_000}
 MAX_FEATURES, MAX_WINDOWS, WINDOW_TOKENS = 20_000, 8_000, 24
-#: A feature marks toxic tokens if it is in so many toxic documents and this many times as frequent there as elsewhere.
-MARK_DOCS, MARK_SHARE, MARK_RATIO = 5, 0.01, 100.0
+#: A feature marks toxic tokens if it is in so many toxic documents and its log-odds of being there rather than elsewhere
+#: are surely this high, or this share of the highest where few labels can't show as much, but never below the least.
+MARK_DOCS, MARK_SHARE = 5, 0.01
+MARK_ODDS, MARK_ODDS_SHARE, LEAST_ODDS = 3.0, 0.6, 1.0
+#: Standard errors by which log-odds are lowered to be sure.
+MARK_ERRORS = 2.0
 NO_FEATURE = -1
 
 
@@ -175,6 +179,20 @@ def _feature_counts(docs: DataFrame) -> dict[str, tuple[int, int]]:
     return {r["feature"]: (r["toxic"], r["other"]) for r in most.collect()}
 
 
+def _marks(counts: dict[str, tuple[int, int]], toxic: int, other: int) -> set[str]:
+    """The features that tell toxic tokens, from how many of the `toxic` and `other` documents have each.
+
+    Some documents may be labelled wrongly or quote an insult, so a feature may be in others, too.
+    """
+    sure = {}
+    for feature, (t, o) in counts.items():
+        if t >= max(MARK_DOCS, MARK_SHARE * toxic):
+            cells = np.array([t, other - o, toxic - t, o]) + 0.5
+            sure[feature] = np.log(cells) @ [1, 1, -1, -1] - MARK_ERRORS * np.sqrt((1 / cells).sum())
+    needed = max(LEAST_ODDS, min(MARK_ODDS, MARK_ODDS_SHARE * max(sure.values(), default=0.0)))
+    return {feature for feature, odds in sure.items() if odds >= needed}
+
+
 def _windows(docs: DataFrame, numbers: dict[str, int], marks: set[str]) -> DataFrame:
     """Windows of labelled tokens: those with toxic tokens first, the others in a random but repeatable order."""
 
@@ -219,10 +237,7 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     totals = {r["label"]: r["count"] for r in chosen.groupBy("label").count().collect()}
     toxic, other = totals.get(1, 0), totals.get(0, 0)
     counts = _feature_counts(_without_repeated_lines(chosen))
-    marks = {
-        f for f, (t, o) in counts.items()
-        if t >= max(MARK_DOCS, MARK_SHARE * toxic) and t / max(toxic, 1) >= MARK_RATIO * (o + 0.5) / max(other, 1)
-    }
+    marks = _marks(counts, toxic, other)
     numbers = {f: i for i, f in enumerate(sorted(counts))}
     windows = _windows(chosen, numbers, marks).withColumn("marked", F.array_max("labels") == 1)
     order = (F.xxhash64("tokens"), "tokens")

@@ -236,6 +236,24 @@ def test_toxic_spans_are_places_in_the_text(spark):
         assert [r["text"][s["start"] : s["end"]] for s in r["spans"]] == ["vileword"] * r["label"]
 
 
+@pytest.mark.parametrize("toxic, clean, wrong", [(600, 600, 0.02), (60, 100, 0)])
+def test_toxic_words_are_learned_from_wrong_or_few_labels(spark, toxic, clean, wrong):
+    """Words, texts and wrong labels are made up for the test."""
+    rng = random.Random(7)
+    word = lambda: "".join(rng.choices("abcdefghij", k=6))
+    common, insults = [word() for _ in range(200)], ["vile" + word() for _ in range(8)]
+    insults = [i[::-1] for i in insults]  # no common beginning
+    rows = []
+    for i in range(toxic + clean):
+        words = rng.choices(common, k=30)
+        for insult in rng.sample(insults, 3) if i < toxic else ():
+            words.insert(rng.randrange(30), insult)
+        rows.append((i, " ".join(words), int((i < toxic) != (rng.random() < wrong))))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    scored = toxicity.score(docs.drop("label"), toxicity.train(docs.drop("label"), docs.select("doc_id", "label"))).collect()
+    assert np.mean([(r["score"] >= 0.5) == (r["doc_id"] < toxic) for r in scored]) > 0.98
+
+
 def test_field_marginals_match_enumeration():
     from itertools import product
 
