@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyway.llm import bpe, language, line_chunks, mixing, neighbours, quality, repeats, simhash, top_k, toxicity
+from skyway.llm import (
+    bpe, fill_in_middle, language, line_chunks, mixing, neighbours, packing, quality, repeats, simhash, top_k, toxicity,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -64,3 +66,13 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """What every document keeps once byte strings that repeat in the corpus are removed."""
     return repeats.repeat_digests(_table(spark, folder, "documents"))
+
+
+def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is arranged for fill-in-the-middle training, with digests of the result."""
+    return fill_in_middle.arrangement_digests(_table(spark, folder, "documents"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the tokens of every document lie in training sequences of 1024 tokens."""
+    return packing.packed_pieces(_table(spark, folder, "documents"))
