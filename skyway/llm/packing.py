@@ -163,23 +163,28 @@ def vocabulary_content(path: str | None) -> str:
         return file.read()
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(content: str) -> tuple[tiktoken.Encoding, bpe.Encoder]:
-    """Two encoders for one vocabulary, kept between the tasks of a worker."""
-    vocabulary = bpe.Vocabulary(content)
-    flat, starts, lengths = vocabulary.pieces.flat, vocabulary.pieces.starts, vocabulary.pieces.lengths
-    special = set(vocabulary.special.values())
-    ranks = {flat[a : a + n].tobytes(): i for i, (a, n) in enumerate(zip(starts.tolist(), lengths.tolist())) if n and i not in special}
-    fast = tiktoken.Encoding("vocabulary", pat_str=bpe.WORDS.pattern, mergeable_ranks=ranks, special_tokens=vocabulary.special)
-    return fast, bpe.Encoder(vocabulary)
+class Tokenizer:
+    """Gives the packed token ids of a text."""
+
+    def __init__(self, content: str):
+        vocabulary = bpe.Vocabulary(content)
+        flat, starts, lengths = vocabulary.pieces.flat, vocabulary.pieces.starts, vocabulary.pieces.lengths
+        special = set(vocabulary.special.values())
+        ranks = {flat[a : a + n].tobytes(): i for i, (a, n) in enumerate(zip(starts.tolist(), lengths.tolist())) if n and i not in special}
+        self.fast = tiktoken.Encoding("vocabulary", pat_str=bpe.WORDS.pattern, mergeable_ranks=ranks, special_tokens=vocabulary.special)
+        self.thorough = bpe.Encoder(vocabulary)
 
+    def __call__(self, text: str) -> bytes:
+        try:
+            return self.fast.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+        except ValueError:  # its pattern matcher gives up on very long runs of white space
+            return self.thorough([text])[0]
 
-def token_ids(text: str, content: str) -> bytes:
-    fast, thorough = _tokenizer(content)
-    try:
-        return fast.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
-    except ValueError:  # its pattern matcher gives up on very long runs of white space
-        return thorough([text])[0]
+
+@lru_cache(maxsize=1)
+def shared_tokenizer(content: str) -> Tokenizer:
+    """The tokenizer of a vocabulary, kept between the tasks of a worker."""
+    return Tokenizer(content)
 
 
 def pack(docs: DataFrame, vocabulary_path: str | None = None, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
@@ -197,11 +202,13 @@ def pack(docs: DataFrame, vocabulary_path: str | None = None, capacity: int = CA
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        token_ids = shared_tokenizer(vocabulary.value)
+
         def documents() -> Iterator[tuple[object, bytes]]:
             for batch in batches:
                 for part in slices(batch, "text"):
                     for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
-                        yield doc_id, token_ids(text or "", vocabulary.value) + end
+                        yield doc_id, token_ids(text or "") + end
 
         sequence_id = TaskContext.get().partitionId() << 33
         rows: list[tuple] = []

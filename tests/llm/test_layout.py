@@ -102,7 +102,7 @@ def test_packing_keeps_every_token_once(docs):
 def test_very_long_white_space_is_encoded():
     text = " \n" * 300_000 + "end"
     content = packing.vocabulary_content(None)
-    ids = packing.token_ids(text, content)
+    ids = packing.Tokenizer(content)(text)
     assert bpe.decode_ids([ids], bpe.Vocabulary(content)) == [text]
 
 
