@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -47,6 +48,16 @@ def rule_report(df: DataFrame, rules: list[Rule]) -> DataFrame:
     )
 
 
+def violation_counts(rules: Sequence[Rule]) -> list[Column]:
+    """An aggregate for each rule, under the rule's name, that counts violating rows."""
+    return [F.count_if(F.coalesce(r.predicate, F.lit(False))).alias(r.name) for r in rules]
+
+
+def enforce_counts(rules: Sequence[Rule], counts: Mapping[str, int]) -> dict[str, int]:
+    """`enforce` for rules that were counted before, as by `violation_counts` during a write."""
+    return _act_on({r.name: (r.severity, counts[r.name]) for r in rules})
+
+
 def enforce(df: DataFrame, rules: list[Rule]) -> dict[str, int]:
     """Evaluate the rules; raise on a fatal violation, log warnings.
 

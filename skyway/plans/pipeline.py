@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyway import schema as S
-from skyway.operators.quality import ValidationError, enforce
+from skyway.operators.quality import ValidationError
 from skyway.plans import gold as G
 from skyway.plans import silver as SV
 from skyway.plans.raw_reports import silver_rules
 from skyway.plans.runs import RUN_LOG_SCHEMA, RunRecord, append_run_events, error_json, iso_utc
 from skyway.sources import catalog as C
-from skyway.session import new_run_dir, shared_dir
+from skyway.session import shared_dir
 from skyway.sources import lake as L
+from skyway.sources import snapshots as SN
 
 log = logging.getLogger(__name__)
 
@@ -38,20 +39,15 @@ def bronze_to_silver(raw: DataFrame, uploads: DataFrame, silver_path: str, at: d
                      quarantine_path: str | None = None) -> SilverResult:
     """Clean raw lines into silver, validate, and replace silver at `silver_path`.
 
-    Silver is computed once, laid out by flight date and staged as Parquet in
-    the shared folder. The rules read only their columns of it, and the staged
-    files are then copied into place without another shuffle. A fatal rule
-    raises before that, leaving the previous silver intact; warnings keep their
-    rows.
+    Silver is computed and written once, laid out by flight date; the rules are
+    counted on the way. Readers see the new flights all at once after that, and a
+    fatal rule raises before, leaving the previous silver intact. Warnings keep
+    their rows.
     Rows dropped for a bad key go to `quarantine_path` when given.
     """
     shared_dir(raw.sparkSession)
     at = at or SV.run_stamp()
-    spark, staging = raw.sparkSession, f"{new_run_dir(raw.sparkSession, 'silver')}/flights"
-    L.rebalanced(SV.silver_frame(raw, uploads, at), S.SILVER_PARTITIONS).write.parquet(staging)
-    silver = spark.read.parquet(staging)
-    violations = enforce(silver, silver_rules())
-    L.write_partitioned(silver, silver_path, S.SILVER_PARTITIONS, rebalance=False)
+    violations = SN.replace_partitions(SV.silver_frame(raw, uploads, at), silver_path, S.SILVER_PARTITIONS, rules=silver_rules())
     if quarantine_path:
         SV.quarantined_rows(raw).write.mode("overwrite").parquet(quarantine_path)
     return SilverResult(silver_path, violations, at)
@@ -183,17 +179,14 @@ def register_lake_catalog(spark: SparkSession, database: str, silver_path: str,
     return spark.createDataFrame(report, CATALOG_REPORT_SCHEMA)
 
 
-def compact_silver(spark: SparkSession, silver_path: str, target_path: str) -> DataFrame:
-    """Rewrite silver partitioned by flight month into `target_path`.
+def compact_silver(spark: SparkSession, silver_path: str) -> DataFrame:
+    """Lay silver out by flight month instead of day, which makes fewer and larger files.
 
-    The monthly copy is written completely (Spark commits it atomically per
-    job) and checked to hold every silver row before it is returned; only
-    then should readers switch to it. Returns one row per month partition.
+    The monthly files replace the daily ones once all of them are written; until
+    then, and for readers at work, the daily ones stay. Later merges rewrite whole
+    months. Returns one row per month partition.
     """
-    silver = L.read_silver(spark, silver_path)
-    L.write_partitioned(silver, target_path, ["year", "month"])
-    compacted = spark.read.parquet(target_path)
-    if compacted.count() != silver.count():
-        raise RuntimeError("monthly copy does not hold every silver row")
-    return compacted.groupBy("year", "month").agg(
+    daily = L.read_silver(spark, silver_path)
+    SN.replace_partitions(daily, silver_path, ["year", "month"], label="monthly")
+    return L.read_silver(spark, silver_path).groupBy("year", "month").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("day").alias("days"))

@@ -17,7 +17,7 @@ from skyway import schema as S
 from skyway.plans import pipeline as P
 from skyway.plans import silver as SV
 from skyway.sources import catalog as C
-from skyway.sources import lake as L
+from skyway.sources import snapshots as SN
 
 SILVER_TABLE = "silver_flights"
 RELEASE_TABLES = {SILVER_TABLE: S.CATALOG_SILVER_COLUMNS, **{
@@ -51,10 +51,9 @@ def current_release(spark: SparkSession, database: str) -> str | None:
 
 def _add_partitions(spark: SparkSession, database: str, release: str, folder: str) -> None:
     """Register a release's files; nobody sees them before the switch."""
-    days = L.read_silver(spark, f"{folder}/{SILVER_TABLE}").select(*S.SILVER_PARTITIONS).distinct().collect()
-    specs = [", ".join(f"{p}={d[p]}" for p in S.SILVER_PARTITIONS) for d in days]  # bounded by the calendar
-    found = " ".join(
-        f"PARTITION (release='{release}', {s}) LOCATION '{folder}/{SILVER_TABLE}/{s.replace(', ', '/')}'" for s in specs)
+    silver = SN.snapshot(spark, f"{folder}/{SILVER_TABLE}")
+    found = " ".join(f"PARTITION (release='{release}', {day.replace('/', ', ')}) LOCATION '{silver.path(day)}'"
+                     for day in silver.folders)
     spark.sql(f"ALTER TABLE {database}.{SILVER_TABLE}_releases ADD {found}")
     for table in P.GOLD_COLUMNS:
         spark.sql(f"ALTER TABLE {database}.{table}_releases ADD PARTITION (release='{release}') LOCATION '{folder}/{table}'")

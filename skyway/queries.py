@@ -384,9 +384,9 @@ def write_silver_partitioned(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def compact_silver_monthly(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver rewritten partitioned by month; rows and days per month."""
+    """Silver laid out by month instead of day; rows and days per month."""
     run = new_run_dir(spark, "compact")
-    return P.compact_silver(spark, _built_silver(spark, folder, run), f"{run}/silver_monthly/flights")
+    return P.compact_silver(spark, _built_silver(spark, folder, run))
 
 
 def scan_partition(spark: SparkSession, folder: str) -> DataFrame:

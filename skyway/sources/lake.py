@@ -6,34 +6,9 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from skyway.session import new_run_dir
-
-
-def rebalanced(df: DataFrame, by: list[str]) -> DataFrame:
-    """`df` laid out for a partitioned write: few tasks per partition value,
-    hot values split, small ones packed (adaptive REBALANCE)."""
-    return df.hint("rebalance", *by)
-
-
-def write_partitioned(df: DataFrame, path: str, by: list[str], max_records_per_file: int = 5_000_000,
-                      rebalance: bool = True) -> None:
-    """Replace the whole data set at `path` with `df`, partitioned by `by`.
-
-    A REBALANCE on the partition columns lets adaptive execution pack each
-    partition value into few files and split a hot one across several tasks,
-    instead of one task writing a file per date it happens to hold. Files are
-    Snappy-compressed and capped at `max_records_per_file` rows. Static
-    overwrite removes partitions whose dates are gone. Pass `rebalance=False`
-    when `df` is already laid out by `rebalanced`.
-    """
-    out = rebalanced(df, by) if rebalance else df
-    (out.write.mode("overwrite")
-     .option("partitionOverwriteMode", "static")
-     .option("compression", "snappy")
-     .option("maxRecordsPerFile", max_records_per_file)
-     .partitionBy(*by).parquet(path))
+from skyway.sources.snapshots import read_if_present, snapshot
 
 
 def merge_partitions(df: DataFrame, path: str, by: list[str]) -> None:
@@ -65,19 +40,13 @@ def publish_tables(tables: dict[str, DataFrame], root: str) -> dict[str, str]:
 
 
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
-    """Partitioned silver with `year, month, day` restored from folder names."""
-    return spark.read.parquet(path)
-
+    """Partitioned silver with `year, month, day` restored from folder names.
 
-def read_if_present(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
-    """The Parquet data set at `path`, or None while nothing has been written there."""
-    try:
-        return (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
-    except AnalysisException as e:
-        cond = e.getCondition() or ""
-        if "PATH_NOT_FOUND" in cond or "UNABLE_TO_INFER_SCHEMA" in cond:
-            return None
-        raise
+    A table that changes in place (see `snapshots`) is read as it is now, and stays
+    so for this DataFrame however long it takes; any other folder is read as it lies.
+    """
+    found = snapshot(spark, path)
+    return found.read(spark) if found else spark.read.parquet(path)
 
 
 def require_non_empty(spark: SparkSession, path: str) -> DataFrame:

@@ -51,7 +51,7 @@ def test_rewrite_drops_vanished_dates(spark, scratch_dir):
                        ups, silver_path)
     P.bronze_to_silver(raw_rows(spark, [flight(source_file=A)]), ups, silver_path)
     assert L.read_silver(spark, silver_path).select("day").distinct().collect()[0]["day"] == 5
-    assert not os.path.exists(os.path.join(silver_path, "year=2023", "month=1", "day=7"))
+    assert L.read_silver(spark, silver_path).select("_metadata.file_path").distinct().count() == 1
 
 
 def test_missing_and_empty_silver_refused(spark, scratch_dir):
@@ -136,13 +136,13 @@ def test_business_questions_as_sql_on_the_catalog(spark, sf0001, scratch_dir):
 def test_compact_monthly_keeps_every_row(spark, odd, scratch_dir):
     silver_path = os.path.join(scratch_dir, "silver")
     P.bronze_to_silver(T.flight_records(spark, odd), T.uploads(spark, odd), silver_path)
-    report = P.compact_silver(spark, silver_path, os.path.join(scratch_dir, "monthly")).collect()
-    silver = L.read_silver(spark, silver_path)
+    silver = L.read_silver(spark, silver_path)  # opened before, it still shows the daily files
+    report = P.compact_silver(spark, silver_path).collect()
     exp = {(r["year"], r["month"]): (r["rows"], r["days"]) for r in silver.groupBy("year", "month").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("day").alias("days")).collect()}
     assert {(r["year"], r["month"]): (r["rows"], r["days"]) for r in report} == exp
-    monthly = spark.read.parquet(os.path.join(scratch_dir, "monthly"))
-    assert monthly.select(*silver.columns).exceptAll(silver).count() == 0
+    monthly = L.read_silver(spark, silver_path)
+    assert monthly.select(*silver.columns).exceptAll(silver).count() == 0 and monthly.count() == silver.count()
     files = monthly.select("_metadata.file_path").distinct().count()
     assert files <= 2 * len(exp)
 
