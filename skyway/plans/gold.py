@@ -26,7 +26,7 @@ GOLD_TABLES = [
     "monthly_delay_trend",
 ]
 
-_GRAIN_COLS = ["airline", "origin", "dest", "month"]
+GRAIN_COLUMNS = ["airline", "origin", "dest", "month"]
 # grouping_id() bit patterns (1 = column rolled up) of each grain.
 _BY_AIRLINE, _BY_ROUTE, _BY_MONTH, _ALL = 0b0111, 0b1001, 0b1110, 0b1111
 
@@ -38,9 +38,9 @@ def gold_measures(silver: DataFrame) -> DataFrame:
     for the whole table, told apart by `_grain`.
     """
     causes = [c for c, _ in S.DELAY_CAUSES]
-    narrow = silver.select(*_GRAIN_COLS, "fl_number", "arr_delay", "dep_delay", "cancelled", *causes)
+    narrow = silver.select(*GRAIN_COLUMNS, "fl_number", "arr_delay", "dep_delay", "cancelled", *causes)
     return narrow.groupingSets(
-        [["airline"], ["origin", "dest"], ["month"], []], *_GRAIN_COLS
+        [["airline"], ["origin", "dest"], ["month"], []], *GRAIN_COLUMNS
     ).agg(
         F.grouping_id().alias("_grain"),
         F.avg("arr_delay").alias("_avg_arr"),
@@ -78,22 +78,27 @@ def cancellation_by_airline(measures: DataFrame) -> DataFrame:
 def delay_cause_breakdown(measures: DataFrame) -> DataFrame:
     """Total delay minutes per cause over all flights; always five rows."""
     causes = [c for c, _ in S.DELAY_CAUSES]
-    totals = _grain(measures, _ALL).select(*[rounded(F.col(c), 0).alias(c) for c in causes])
+    # Grouping sets give no row for an empty table; an aggregate without groups does.
+    totals = _grain(measures, _ALL).agg(*[rounded(F.max(c), 0).alias(c) for c in causes])
     long = totals.unpivot([], causes, "delay_cause", "total_delay_minutes")
     return long.withColumn("delay_cause", relabel("delay_cause", dict(S.DELAY_CAUSES))).orderBy(
         *order_desc("total_delay_minutes", "delay_cause")
     )
 
 
-def most_delayed_routes(measures: DataFrame, min_flights: int = 10, k: int = 20) -> DataFrame:
-    """The `k` directional routes with the worst mean arrival delay among
-    routes with at least `min_flights` flights."""
-    routes = _grain(measures, _BY_ROUTE).select(
+def route_delays(measures: DataFrame, min_flights: int = 10) -> DataFrame:
+    """Mean arrival delay and flights of every directional route with at least `min_flights` flights."""
+    return _grain(measures, _BY_ROUTE).select(
         "origin", "dest",
         rounded(F.col("_avg_arr")).alias("avg_arr_delay"),
         F.col("_flights").alias("total_flights"),
     ).filter(F.col("total_flights") >= min_flights)
-    return top_k(routes, k, order_desc("avg_arr_delay", "origin", "dest"))
+
+
+def most_delayed_routes(measures: DataFrame, min_flights: int = 10, k: int = 20) -> DataFrame:
+    """The `k` directional routes with the worst mean arrival delay among
+    routes with at least `min_flights` flights."""
+    return top_k(route_delays(measures, min_flights), k, order_desc("avg_arr_delay", "origin", "dest"))
 
 
 def monthly_delay_trend(measures: DataFrame) -> DataFrame:

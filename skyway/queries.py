@@ -17,6 +17,7 @@ from skyway.plans import analytics as A
 from skyway.plans import connections as CN
 from skyway.plans import gold as G
 from skyway.plans import history as H
+from skyway.plans import incremental_gold as IG
 from skyway.plans import models as M
 from skyway.plans import network as N
 from skyway.plans import pipeline as P
@@ -424,6 +425,20 @@ def silver_upsert_latest(spark: SparkSession, folder: str) -> DataFrame:
     return stored.select(*S.SILVER_COLUMNS)
 
 
+def read_silver_during_merges(spark: SparkSession, folder: str) -> DataFrame:
+    """What readers find who open silver before and after each month's uploads are merged."""
+    run = new_run_dir(spark, "merges")
+    return U.merge_months(spark, T.flight_records(spark, folder), T.uploads(spark, folder), f"{run}/silver/flights",
+                          f"{run}/staging/raw_by_month")
+
+
+def incremental_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """Every gold figure that an upload changed, with gold kept current upload by upload."""
+    run = new_run_dir(spark, "incremental_gold")
+    return IG.take_in_uploads(spark, T.flight_records(spark, folder), T.uploads(spark, folder), f"{run}/silver/flights",
+                              f"{run}/gold", f"{run}/gold_state", f"{run}/staging/raw_by_upload")
+
+
 # Streams. Each reads the given table as a file stream, processes all that
 # is available, and returns its sink table.
 
