@@ -348,3 +348,47 @@ carried AS (
 SELECT source_file, upload_ts AT TIME ZONE 'UTC' AS upload_ts, pipeline_name, run_id,
        (epoch_us(e) - epoch_us(upload_ts)) / 60000000.0 AS minutes_to_gold
 FROM carried WHERE k = 1"""
+
+
+def _figure(table: str, entity: str, measure: str, figure: str, having: str = "") -> str:
+    """One figure of every entity after each upload."""
+    return (f"SELECT n, f, ts, '{table}' AS gold_table, {entity} AS entity, '{measure}' AS measure, CAST({figure} AS DOUBLE) AS figure "
+            f"FROM silver_at WHERE k = 1 GROUP BY n, f, ts, {entity} {having}")
+
+
+_MONTH = "CAST(month(fl_date) AS VARCHAR)"
+_ROUTE = "origin || '>' || dest"
+_FIGURES = [
+    *[_figure(table, entity, f"avg_{c}", round2(f"avg({c})"))
+      for table, entity in (("avg_delay_by_airline", "airline"), ("monthly_delay_trend", _MONTH)) for c in ("arr_delay", "dep_delay")],
+    *[_figure(table, entity, "total_flights", "count(*)") for table, entity in (
+        ("avg_delay_by_airline", "airline"), ("cancellation_by_airline", "airline"), ("monthly_delay_trend", _MONTH))],
+    _figure("cancellation_by_airline", "airline", "total_cancelled", "sum(cancelled)"),
+    _figure("cancellation_by_airline", "airline", "cancellation_rate_pct", round2("CAST(sum(cancelled) AS DOUBLE) / count(*) * 100")),
+    _figure("most_delayed_routes", _ROUTE, "avg_arr_delay", round2("avg(arr_delay)"), "HAVING count(*) >= 10"),
+    _figure("most_delayed_routes", _ROUTE, "total_flights", "count(*)", "HAVING count(*) >= 10"),
+    *[_figure("delay_cause_breakdown", f"'{label}'", "total_delay_minutes", round2(f"CAST(sum({c}) AS DOUBLE)", 0)) for c, label in S.DELAY_CAUSES],
+]
+
+# Silver as it stands after each upload, and every gold figure that differs from the one before.
+INCREMENTAL_GOLD_SQL = f"""
+WITH reports AS ({_REPORTS}),
+arrivals AS (SELECT *, row_number() OVER (ORDER BY ts, f) AS n FROM (SELECT DISTINCT _source_file AS f, _upload_ts AS ts FROM reports)),
+silver_at AS (
+  SELECT a.*, r.*, row_number() OVER (PARTITION BY a.n, {_KEY} ORDER BY _upload_ts DESC, _source_file DESC) AS k
+  FROM arrivals a JOIN reports r ON r._upload_ts < a.ts OR (r._upload_ts = a.ts AND r._source_file <= a.f)),
+figures AS ({' UNION ALL '.join(_FIGURES)}),
+moves AS (SELECT *, lag(figure) OVER (PARTITION BY gold_table, entity, measure ORDER BY n) AS earlier FROM figures)
+SELECT f AS source_file, ts AT TIME ZONE 'UTC' AS upload_ts, gold_table, entity, measure, earlier AS figure_before, figure AS figure_after
+FROM moves WHERE earlier IS DISTINCT FROM figure"""
+
+# Rows and arrival-delay minutes of silver after the uploads of each month, and after those of the month before.
+READ_SILVER_DURING_MERGES_SQL = f"""
+WITH months AS (SELECT DISTINCT date_trunc('month', upload_ts AT TIME ZONE 'UTC') AS m FROM uploads),
+silver_at AS (
+  SELECT m, arr_delay, row_number() OVER (PARTITION BY m, {_KEY} ORDER BY _upload_ts DESC, _source_file DESC) AS k
+  FROM months JOIN ({_REPORTS}) ON date_trunc('month', _upload_ts AT TIME ZONE 'UTC') <= m),
+sums AS (SELECT m, count(k) AS n, CAST(sum(arr_delay) AS DOUBLE) AS minutes FROM months LEFT JOIN silver_at USING (m) WHERE coalesce(k, 1) = 1 GROUP BY m)
+SELECT CAST(year(m) AS INTEGER) AS year, CAST(month(m) AS INTEGER) AS month, coalesce(lag(n) OVER w, 0) AS old_rows,
+       lag(minutes) OVER w AS old_arr_minutes, n AS new_rows, minutes AS new_arr_minutes
+FROM sums WINDOW w AS (ORDER BY m)"""
