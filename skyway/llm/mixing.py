@@ -165,6 +165,10 @@ def source_mix(docs: DataFrame) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The documents of the mix with the columns of `docs`, a document taken twice as two rows."""
-    mixed = mix_sources(docs).where("copies > 0")
-    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(docs.columns)
+    """The documents of the mix with the columns of `docs`, whatever their names, a document taken twice as two rows."""
+    read = ["doc_id", "source", "text"]
+    others = [c for c in docs.columns if c not in read]
+    held = docs.select(*read, F.struct(F.lit(0).alias("_"), *others).alias("_others"))
+    mixed = mix_sources(held).where("copies > 0")
+    copies = mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    return copies.select(*[F.col("_others")[c].alias(c) if c in others else c for c in docs.columns])

@@ -121,6 +121,47 @@ def test_short_passages_between_unlike_lines_go(spark):
     assert {r["doc_id"]: r["text"] for r in got} == want
 
 
+def lines_left(spark, texts: list[str]) -> list[list[str]]:
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r["text"].split("\n") for r in line_chunks.remove_repeated_chunks(docs).orderBy("doc_id").collect()]
+
+
+def test_common_short_lines_and_single_headings_stay(spark):
+    texts = ["first of all\n  }\n}", "something else\n  }\n}", "one text\n\nA heading of ten words that stands in two texts alone\nx",
+             "other text\n\nA heading of ten words that stands in two texts alone\ny"]
+    assert lines_left(spark, texts) == [t.split("\n") for t in texts]
+
+
+def test_a_passage_stays_whole_where_parts_of_it_stand_elsewhere(spark):
+    a, b, c, d = (f"{x} is a line of quite a few words" for x in "abcd")
+    assert lines_left(spark, [f"{b}\n{c}", f"{a}\n{b}\n{c}\n{d}", f"x\n{a}\n{b}\n{c}\n{d}\ny"]) == [[""], [a, b, c, d], ["x", "y"]]
+
+
+def test_removed_passages_still_stand_somewhere(spark):
+    """Over random mixes of few passages, every run of lines that goes from a text is whole in another place."""
+    rng = random.Random(8)
+    lines = [f"line {i} has some words of its own" for i in range(12)]  # made up for the test
+    texts = []
+    for n in range(60):
+        starts = [rng.randrange(10) for _ in range(3)]
+        texts.append("\n".join(x for i, at in enumerate(starts) for x in [f"only here {n} {i}", *lines[at : at + rng.randint(1, 5)]]))
+    left = lines_left(spark, texts)
+    joined = ["\n" + "\n".join(t) + "\n" for t in left]
+    removed = 0
+    for text, kept in zip(texts, left):
+        rest, run = iter(kept + [None]), []
+        expected = next(rest)
+        for line in text.split("\n") + [None]:
+            if line == expected:
+                if run:
+                    removed += 1
+                    assert any("\n" + "\n".join(run) + "\n" in t for t in joined)
+                run, expected = [], next(rest, None)
+            else:
+                run.append(line)
+    assert removed > 60
+
+
 def test_simhash_matches_brute_force(spark, odd_docs):
     rng = random.Random(2)
     base = ["".join(rng.choices("abcdef", k=4)) for _ in range(400)]
