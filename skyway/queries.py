@@ -15,11 +15,13 @@ from skyway import schema as S
 
 from skyway.plans import analytics as A
 from skyway.plans import connections as CN
+from skyway.plans import feed as FD
 from skyway.plans import gold as G
 from skyway.plans import history as H
 from skyway.plans import incremental_gold as IG
 from skyway.plans import models as M
 from skyway.plans import network as N
+from skyway.plans import percentiles as PC
 from skyway.plans import pipeline as P
 from skyway.plans import raw_reports as R
 from skyway.plans import runs as RL
@@ -267,6 +269,16 @@ def check_upload_headers(spark: SparkSession, folder: str) -> DataFrame:
     return R.check_upload_headers(T.uploads(spark, folder))
 
 
+def malformed_csv_records(spark: SparkSession, folder: str) -> DataFrame:
+    """CSV records that would be misread, with their file, text and reason."""
+    return FD.malformed_records(T.feed_lines(spark, folder))
+
+
+def first_reports_from_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean flights from raw CSV lines, each as its first record has it."""
+    return FD.first_reports(T.feed_lines(spark, folder))
+
+
 def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Raw lines silver drops for a missing or malformed key, with the reason."""
     return SV.quarantined_rows(T.flight_records(spark, folder))
@@ -439,6 +451,12 @@ def incremental_gold(spark: SparkSession, folder: str) -> DataFrame:
                               f"{run}/gold", f"{run}/gold_state", f"{run}/staging/raw_by_upload")
 
 
+def delay_percentiles_by_date_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Arrival-delay percentiles per airline for every run of whole months, from stored daily summaries."""
+    run = new_run_dir(spark, "percentiles")
+    return PC.month_range_percentiles(spark, _built_silver(spark, folder, run), f"{run}/delay_summaries")
+
+
 # Streams. Each reads the given table as a file stream, processes all that
 # is available, and returns its sink table.
 

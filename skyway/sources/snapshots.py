@@ -62,6 +62,7 @@ class Snapshot:
 
     root: str
     version: int
+    label: str | None
     by: list[str]
     schema: T.StructType
     folders: dict[str, str]  # the change that wrote each partition
@@ -96,7 +97,7 @@ def snapshot(spark: SparkSession, root: str, version: int | None = None) -> Snap
     row = found.where(F.col("version") == version).first() if version is not None and found is not None else None
     if row is None:
         return None
-    return Snapshot(root.rstrip("/"), row["version"], row["by"], T.StructType.fromJson(json.loads(row["schema"])), row["folders"])
+    return Snapshot(root.rstrip("/"), row["version"], row["label"], row["by"], T.StructType.fromJson(json.loads(row["schema"])), row["folders"])
 
 
 def replace_partitions(df: DataFrame, root: str, by: Sequence[str], partitions: Iterable[str] | None = None,

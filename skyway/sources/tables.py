@@ -35,3 +35,8 @@ def aircraft_legs(spark: SparkSession, folder: str) -> DataFrame:
 def run_events(spark: SparkSession, folder: str) -> DataFrame:
     """Run-log records of the refresh job."""
     return read_table(spark, folder, "run_events")
+
+
+def feed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of a second sender's CSV files, not yet parsed."""
+    return read_table(spark, folder, "feed_lines")
