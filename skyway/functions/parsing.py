@@ -11,13 +11,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A finite decimal number with optional sign, fraction and exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # The usual case of it: so few digits that no numeric type overflows to infinity.
-SHORT_NUMBER_PATTERN = r"^[+-]?[0-9]{1,30}(\.[0-9]*)?$"
+SHORT_NUMBER_PATTERN = r"^[+-]?[0-9]{1,30}(\.[0-9]*)?\z"
 
 # A date written as four-digit year, two-digit month and two-digit day.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -392,3 +392,12 @@ sums AS (SELECT m, count(k) AS n, CAST(sum(arr_delay) AS DOUBLE) AS minutes FROM
 SELECT CAST(year(m) AS INTEGER) AS year, CAST(month(m) AS INTEGER) AS month, coalesce(lag(n) OVER w, 0) AS old_rows,
        lag(minutes) OVER w AS old_arr_minutes, n AS new_rows, minutes AS new_arr_minutes
 FROM sums WINDOW w AS (ORDER BY m)"""
+
+OVERDUE_RUN_ALERTS_SQL = """
+WITH times AS (
+  SELECT *, TRY_CAST(start_time AS TIMESTAMPTZ) AS s, TRY_CAST(end_time AS TIMESTAMPTZ) AS e, status IN ('SUCCEEDED', 'FAILED') AS final FROM run_events),
+runs AS (
+  SELECT pipeline_name, run_id, min(s) + INTERVAL 30 MINUTE AS due, min(e) FILTER (WHERE final) AS ended, bool_or(final) AS final
+  FROM times GROUP BY ALL)
+SELECT pipeline_name, run_id, due AT TIME ZONE 'UTC' AS due_at, ended AT TIME ZONE 'UTC' AS closed_at
+FROM runs WHERE due <= (SELECT greatest(max(s), max(e)) FROM times) AND (ended > due OR NOT final)"""

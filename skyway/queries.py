@@ -489,6 +489,13 @@ def failure_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return SAL.run_failure_alerts(spark, stream, f"{run}/current", f"{run}/delivered", f"{run}/checkpoint")
 
 
+def overdue_run_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs that went on for more than 30 minutes, found as run-log records stream in."""
+    run = new_run_dir(spark, "overdue")
+    stream = ST.stream_table(spark, folder, "run_events", T.run_events(spark, folder).schema)
+    return SAL.run_overdue_alerts(spark, stream, f"{run}/current", f"{run}/delivered", f"{run}/checkpoint")
+
+
 def refresh_on_arrival(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild silver and gold when new data files arrive; the files taken in."""
     run = new_run_dir(spark, "on_arrival")

@@ -35,3 +35,12 @@ def test_parsing_stays_in_codegen(spark):
     df = spark.range(3).select(F.col("id").cast("string").alias("v"))
     plan = df.select(parse_number("v"), parse_iso_date("v"))._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_a_line_break_is_no_part_of_a_value(spark):
+    from pyspark.sql import functions as F
+
+    from skyway.functions.parsing import is_number_text, parse_iso_date, parse_number
+
+    row = spark.range(1).select(parse_number(F.lit("12\n")), is_number_text(F.lit("12\n")), parse_iso_date(F.lit("2023-01-05\n"))).first()
+    assert tuple(row) == (None, False, None)
