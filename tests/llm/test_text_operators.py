@@ -8,6 +8,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from skyway.llm import bpe, language, line_chunks, mixing, quality, queries, repeats, simhash, toxicity
@@ -242,6 +243,36 @@ def test_language_of_held_out_documents(spark, odd_docs, sf001):
     assert kept.columns == docs.columns and kept.count() > 0.98 * docs.count()
 
 
+def test_labelled_garbage_is_rejected_and_clean_documents_stay(spark, sf001):
+    """One document in a hundred is replaced by random letters, made up for the test, and keeps its label."""
+    rng = random.Random(9)
+    noise = lambda: " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(2, 9))) for _ in range(60))
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang").where("lang IS NOT NULL").collect()
+    garbage = {r["doc_id"] for i, r in enumerate(docs) if i % 100 == 0}
+    mixed = spark.createDataFrame([(r["doc_id"], noise() if r["doc_id"] in garbage else r["text"], r["lang"]) for r in docs], "doc_id long, text string, lang string")
+    kept = {r["doc_id"] for r in language.keep_identified(mixed).select("doc_id").collect()}
+    assert len(garbage & kept) <= 0.1 * len(garbage)
+    assert len(kept - garbage) >= 0.998 * (len(docs) - len(garbage))
+
+
+def test_letters_of_all_planes_and_rare_languages(spark):
+    """A language with few documents is known; Adlam letters lie above U+FFFF."""
+    adlam = "".join(map(chr, range(0x1E922, 0x1E944)))
+    words = "the long road over the hill leads to a quiet town by the sea"
+    rows = [(i, f"{words} {i}", "en") for i in range(40)] + [(100, f"{adlam[:9]} {adlam[9:]}", "ff"), (101, "😀 12", "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    judged = {r["doc_id"]: r["lang_pred"] for r in language.predict(docs, language.train(docs)).collect()}
+    assert judged == {r[0]: r[2] for r in rows[:-1]} | {101: "und"}
+    assert {r["doc_id"] for r in language.keep_identified(docs).collect()} == {r[0] for r in rows[:-1]}
+
+
+def test_language_without_labels_or_rows(spark, odd_docs, empty_docs):
+    unlabelled = odd_docs.withColumn("lang", F.lit(None).cast("string"))
+    assert {(r["lang_pred"], r["score"]) for r in language.predict_held_out(unlabelled).collect()} == {("und", 0.0)}
+    assert language.keep_identified(unlabelled).count() == unlabelled.count()
+    assert language.predict_held_out(empty_docs).count() == language.keep_identified(empty_docs).count() == 0
+
+
 def test_character_model_probabilities_sum_to_one():
     import pandas as pd
 
