@@ -2,7 +2,8 @@
 
 Labels exist for documents only, so tokens are labelled first: a token of a
 toxic document counts as toxic if its word, or the beginning of it, occurs in
-many toxic documents and surely far less often in others. A two-state field learns from these
+many toxic documents and surely far less often in others. Toxic documents without such a word
+are then looked at by themselves, so insults of rare languages are found, too. A two-state field learns from these
 tokens. Its forward-backward marginals say how likely each word of a text is
 toxic; they mark the offending spans and add up to the score of the document.
 """
@@ -25,9 +26,9 @@ from skyway.session import shared_dir
 WORDS = re.compile(r"[^\W\d_]+")
 #: Lengths of word beginnings that are features beside the whole word, so that inflected forms count.
 PREFIXES = (4, 5, 6)
-#: Labelled documents that the field learns from, at most, of each label; features and token windows it learns.
+#: Labelled documents that the field learns from, at most, of each label, and windows of tokens with and without toxic ones.
 SAMPLE_DOCS = {1: 2_000, 0: 6_000}
-MAX_FEATURES, MAX_WINDOWS, WINDOW_TOKENS = 20_000, 8_000, 24
+MAX_WINDOWS, WINDOW_TOKENS = 8_000, 24
 #: A feature marks toxic tokens if it is in so many toxic documents and its log-odds of being there rather than elsewhere
 #: are surely this high, or this share of the highest where few labels can't show as much, but never below the least.
 MARK_DOCS, MARK_SHARE = 5, 0.01
@@ -37,6 +38,16 @@ MARK_ERRORS = 2.0
 NO_FEATURE = -1
 
 
+def words_of(text: str | None) -> list[str]:
+    """The words of a text in lower case."""
+    return WORDS.findall(lower(text))
+
+
+def lower(text: str | None) -> str:
+    """The text in lower case, each character in its place: of all letters only İ would become two."""
+    return (text or "").replace("İ", "i").lower()
+
+
 def features(word: str) -> list[str]:
     """The word and its beginnings, which end in a hyphen."""
     return [word, *(word[:n] + "-" for n in PREFIXES if len(word) > n)]
@@ -116,7 +127,7 @@ class ToxicityModel:
 
         `known` keeps the potentials of words between calls.
         """
-        words = [WORDS.findall((text or "").lower()) for text in texts]
+        words = [words_of(text) for text in texts]
         if len(known) > 500_000:
             known.clear()
         for word in set().union(*words).difference(known):
@@ -159,15 +170,20 @@ def _without_repeated_lines(docs: DataFrame) -> DataFrame:
     return first.groupBy("first").agg(F.concat_ws("\n", F.collect_list("line")).alias("text")).select("first.label", "text")
 
 
-def _feature_counts(docs: DataFrame) -> dict[str, tuple[int, int]]:
-    """In how many toxic and other documents each feature is, for the most frequent features."""
+def _feature_counts(docs: DataFrame, marks: set[str] = frozenset()) -> dict[str, tuple[int, int]]:
+    """In how many toxic and other documents without one of `marks` each feature is; the empty feature is in all of them.
+
+    Features of fewer than `MARK_DOCS` documents are left out.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = {0: Counter(), 1: Counter()}
         for batch in batches:
             for part in slices(batch, "text"):
                 for text, label in zip(part.column("text").to_pylist(), part.column("label").to_pylist()):
-                    counts[label].update({f for w in set(WORDS.findall((text or "").lower())) for f in features(w)})
+                    own = {f for w in set(words_of(text)) for f in features(w)}
+                    if marks.isdisjoint(own):
+                        counts[label].update(own | {""})
         for label, n in counts.items():
             yield pa.RecordBatch.from_pydict({
                 "feature": pa.array(list(n), pa.string()), "toxic": pa.array([c * label for c in n.values()], pa.int64()),
@@ -175,22 +191,46 @@ def _feature_counts(docs: DataFrame) -> dict[str, tuple[int, int]]:
 
     counted = docs.select("text", "label").mapInArrow(run, "feature string, toxic long, other long")
     total = counted.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
-    most = total.where(f"toxic + other >= {MARK_DOCS}").orderBy(F.desc("toxic"), F.desc("other"), "feature").limit(MAX_FEATURES)
-    return {r["feature"]: (r["toxic"], r["other"]) for r in most.collect()}
+    # The sample's size is bounded, and so are the features that several of its documents share.
+    return {r["feature"]: (r["toxic"], r["other"]) for r in total.where(f"toxic + other >= {MARK_DOCS}").collect()}
 
 
-def _marks(counts: dict[str, tuple[int, int]], toxic: int, other: int) -> set[str]:
-    """The features that tell toxic tokens, from how many of the `toxic` and `other` documents have each.
+def _sure_odds(counts: dict[str, tuple[int, int]], toxic: int, other: int) -> dict[str, float]:
+    """The log-odds that each feature surely has of being in one of the `toxic` rather than of the `other` documents.
 
     Some documents may be labelled wrongly or quote an insult, so a feature may be in others, too.
     """
-    sure = {}
-    for feature, (t, o) in counts.items():
-        if t >= max(MARK_DOCS, MARK_SHARE * toxic):
-            cells = np.array([t, other - o, toxic - t, o]) + 0.5
-            sure[feature] = np.log(cells) @ [1, 1, -1, -1] - MARK_ERRORS * np.sqrt((1 / cells).sum())
+    t, o = np.array(list(counts.values()), np.int64).reshape(-1, 2).T
+    cells = np.maximum([t, other - o, toxic - t, o], 0) + 0.5
+    sure = np.array([1, 1, -1, -1]) @ np.log(cells) - MARK_ERRORS * np.sqrt((1 / cells).sum(axis=0))
+    return dict(zip(counts, sure.tolist()))
+
+
+def _frequent(counts: dict[str, tuple[int, int]], toxic: int) -> dict[str, tuple[int, int]]:
+    """The `counts` of features in enough of the `toxic` documents to mark their tokens."""
+    return {f: (t, o) for f, (t, o) in counts.items() if t >= max(MARK_DOCS, MARK_SHARE * toxic)}
+
+
+def _marks(docs: DataFrame, counts: dict[str, tuple[int, int]], toxic: int, other: int) -> set[str]:
+    """The features that tell toxic tokens, from their `counts` in the `toxic` and `other` documents of `docs`.
+
+    Insults of a rare language are in few of all toxic documents, so those
+    without a mark are counted again by themselves until no new mark is found.
+    What they share must be surely more frequent in all toxic documents, too: if
+    only one language is left, that rules out its common words.
+    """
+    sure = _sure_odds(_frequent(counts, toxic), toxic, other)
     needed = max(LEAST_ODDS, min(MARK_ODDS, MARK_ODDS_SHARE * max(sure.values(), default=0.0)))
-    return {feature for feature, odds in sure.items() if odds >= needed}
+    found = {feature for feature, odds in sure.items() if odds >= needed}
+    marks = set(found)
+    while found:
+        rest = _feature_counts(docs.where("label = 1"), marks)
+        left, _ = rest.pop("", (0, 0))
+        among_rest = _sure_odds({f: (t, counts[f][1]) for f, (t, _) in _frequent(rest, left).items()}, left, other)
+        candidates = {f: counts[f] for f, odds in among_rest.items() if odds >= MARK_ODDS}
+        found = {f for f, odds in _sure_odds(candidates, toxic, other).items() if odds >= LEAST_ODDS}
+        marks |= found
+    return marks
 
 
 def _windows(docs: DataFrame, numbers: dict[str, int], marks: set[str]) -> DataFrame:
@@ -201,7 +241,7 @@ def _windows(docs: DataFrame, numbers: dict[str, int], marks: set[str]) -> DataF
             for part in slices(batch, "text"):
                 tokens, labels = [], []
                 for text, label in zip(part.column("text").to_pylist(), part.column("label").to_pylist()):
-                    found = [features(w) for w in WORDS.findall((text or "").lower())]
+                    found = [features(w) for w in words_of(text)]
                     for start in range(0, len(found), WINDOW_TOKENS):
                         window = found[start : start + WINDOW_TOKENS]
                         tokens.append([numbers.get(f, NO_FEATURE) for own in window for f in (own + [""] * len(PREFIXES))[: len(PREFIXES) + 1]])
@@ -236,8 +276,10 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     chosen = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").repartition("doc_id").checkpoint()
     totals = {r["label"]: r["count"] for r in chosen.groupBy("label").count().collect()}
     toxic, other = totals.get(1, 0), totals.get(0, 0)
-    counts = _feature_counts(_without_repeated_lines(chosen))
-    marks = _marks(counts, toxic, other)
+    distinct = _without_repeated_lines(chosen).checkpoint()
+    counts = _feature_counts(distinct)
+    counts.pop("", None)
+    marks = _marks(distinct, counts, toxic, other)
     numbers = {f: i for i, f in enumerate(sorted(counts))}
     windows = _windows(chosen, numbers, marks).withColumn("marked", F.array_max("labels") == 1)
     order = (F.xxhash64("tokens"), "tokens")
@@ -279,8 +321,7 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             for text, length in zip(texts, lengths.tolist()):
                 toxic = np.flatnonzero(p[end : end + length] > 0.5).tolist()
                 end += length
-                # Where lower case has more characters than the text, places are those in lower case.
-                places = [m.span() for m in WORDS.finditer(text.lower())] if toxic else []
+                places = [m.span() for m in WORDS.finditer(lower(text))] if toxic else []
                 spans.append([{"start": places[i][0], "end": places[i][1]} for i in toxic])
             odds = np.clip(model.evidence(p, lengths) @ model.document, -30, 30)
             kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
