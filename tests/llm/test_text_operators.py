@@ -296,11 +296,11 @@ def test_quality_and_toxicity_of_held_out_documents(spark, data_root):
     good, bad = accuracy(queries.document_quality(spark, folder).collect(), {r["doc_id"]: r["quality"] for r in labels})
     assert good > 0.97 and bad > 0.9
     toxic, clean = accuracy(queries.toxic_documents(spark, folder).collect(), {r["doc_id"]: r["toxic"] for r in labels})
-    assert toxic > 0.7 and clean > 0.99
+    assert toxic > 0.88 and clean > 0.99
 
 
 def test_toxic_spans_are_places_in_the_text(spark):
-    rows = [(i, f"the road number {i} is long and {'vileword ' if i % 3 == 0 else ''}winding", int(i % 3 == 0)) for i in range(300)]
+    rows = [(i, f"İİ the road number {i} is long and {'vileword ' if i % 3 == 0 else ''}winding", int(i % 3 == 0)) for i in range(300)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
     scored = toxicity.score(docs, toxicity.train(docs.drop("label"), docs.select("doc_id", "label"))).collect()
     for r in scored:
@@ -326,6 +326,22 @@ def test_toxic_words_are_learned_from_wrong_or_few_labels(spark, toxic, clean, w
     assert np.mean([(r["score"] >= 0.5) == (r["doc_id"] < toxic) for r in scored]) > 0.98
 
 
+def test_insults_of_a_rare_language_are_learned(spark):
+    """Words and texts of both languages are made up for the test; common words of the rare one must not count as toxic."""
+    rng = random.Random(11)
+    word = lambda letters: "".join(rng.choices(letters, k=6))
+    languages = [("abcdefghij", 400, 800), ("klmnopqrst", 60, 120)]
+    rows = []
+    for letters, toxic, clean in languages:
+        common, insults = [word(letters) for _ in range(150)], [word(letters) for _ in range(3)]
+        for i in range(toxic + clean):
+            words = rng.choices(common, k=30) + [insults[i % 3]] * (i < toxic)
+            rows.append((len(rows), " ".join(rng.sample(words, len(words))), int(i < toxic)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    scored = toxicity.score(docs, toxicity.train(docs.drop("label"), docs.select("doc_id", "label"))).where("doc_id >= 1200").collect()
+    assert np.mean([(r["score"] >= 0.5) == bool(r["label"]) for r in scored]) > 0.98
+
+
 def test_field_marginals_match_enumeration():
     from itertools import product
 
