@@ -29,6 +29,12 @@ def test_history_is_the_same_in_any_order_and_after_a_repeat(spark, scratch_dir)
     assert H.silver_as_of(history, FILES[SECOND]).first()["arr_delay"] == 9.0
 
 
+def test_a_new_history_is_written_without_another_copy(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", lambda *_: pytest.fail("all reports are stored twice"))
+    raw = raw_rows(spark, [flight(source_file=FIRST, arr_delay="5")])
+    assert _spans(H.merge_history(spark, raw, uploads_for(spark, FILES), f"{scratch_dir}/history")) == [(1, 5.0, FIRST, None)]
+
+
 def test_current_versions_are_silver(spark, odd, scratch_dir):
     raw, uploads = spark.read.parquet(f"{odd}/flight_records.parquet"), spark.read.parquet(f"{odd}/uploads.parquet")
     current = H.merge_history(spark, raw, uploads, f"{scratch_dir}/history").filter("valid_to IS NULL").select(*S.RAW_COLUMNS)
