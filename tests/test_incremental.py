@@ -44,6 +44,14 @@ def test_a_faulty_merge_leaves_silver_as_it_was(spark, scratch_dir):
     assert [r["arr_delay"] for r in L.read_silver(spark, path).collect()] == [0.0]
 
 
+def test_a_merge_keeps_its_batch_in_compressed_columns(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", lambda *_: pytest.fail("the batch is stored as whole rows"))
+    path, uploads = f"{scratch_dir}/silver", uploads_for(spark, FILES)
+    for lines in ([flight(source_file=A)], [], [flight(source_file=B, arr_delay="5")]):
+        U.merge_into_silver(spark, SV.silver_frame(raw_rows(spark, lines), uploads), path)
+    assert [r["arr_delay"] for r in L.read_silver(spark, path).collect()] == [5.0]
+
+
 def test_a_merge_touches_only_its_dates(spark, scratch_dir):
     path, uploads = f"{scratch_dir}/silver", uploads_for(spark, FILES)
     U.merge_into_silver(spark, SV.silver_frame(raw_rows(spark, [flight(), flight(fl_date="2023-01-06")]), uploads), path)
