@@ -62,6 +62,32 @@ def test_a_merge_touches_only_its_dates(spark, scratch_dir):
         SN.lists(spark, path).limit(1).write.parquet(f"{path}/lists/version=2")
 
 
+def test_uploads_that_wait_together_keep_their_own_merges(spark, raw, scratch_dir):
+    uploads, places = uploads_for(spark, FILES), (f"{scratch_dir}/silver", f"{scratch_dir}/log")
+    U.silver_upsert_latest(spark, raw, uploads.where(F.col("source_file") == A), *places)
+    jobs = SN.snapshot(spark, places[0]).version
+    silver = U.silver_upsert_latest(spark, raw, uploads, *places)
+    assert SN.snapshot(spark, places[0]).version == jobs + 1  # three uploads, one rewrite of their dates
+    assert silver.select("ingestion_timestamp").distinct().count() == 3  # C's only flight was replaced by D
+    columns = [c for c in silver.columns if c != "ingestion_timestamp"]
+    for n, last in enumerate(FILES, 1):
+        so_far = raw.where(F.col("source_file").isin([*FILES][:n]))
+        want, got = SV.silver_frame(so_far, uploads), U.silver_after(spark, *places, last)
+        assert as_multiset(got.collect(), columns) == as_multiset(want.collect(), columns), last
+    U.silver_upsert_latest(spark, raw, uploads, *places)
+    assert SN.snapshot(spark, places[0]).version == jobs + 1
+
+
+def test_a_faulty_upload_stops_the_merges_after_it(spark, scratch_dir):
+    lines = [flight(source_file=A), flight(source_file=B, fl_number="2", distance="-1"), flight(source_file=C, arr_delay="9")]
+    places = (f"{scratch_dir}/silver", f"{scratch_dir}/log")
+    for _ in range(2):
+        with pytest.raises(ValidationError):
+            U.silver_upsert_latest(spark, raw_rows(spark, lines), uploads_for(spark, FILES), *places)
+        assert [r["arr_delay"] for r in L.read_silver(spark, places[0]).collect()] == [0.0]
+        assert [r["source_file"] for r in U.merged_uploads(spark, *places).collect()] == [A]
+
+
 def test_gold_after_every_upload_equals_a_rebuild(spark, raw, scratch_dir):
     uploads = uploads_for(spark, FILES)
     places = [f"{scratch_dir}/{name}" for name in ("silver", "gold", "state")]
