@@ -114,6 +114,20 @@ def test_gold_after_every_upload_equals_a_rebuild(spark, raw, scratch_dir):
         assert as_multiset(spark.read.parquet(f"{places[1]}/{name}").collect(), columns) == as_multiset(want.collect(), columns), name
 
 
+def test_gold_of_uploads_that_wait_together_can_be_read_after_each(spark, raw, scratch_dir):
+    uploads = uploads_for(spark, FILES)
+    places = [f"{scratch_dir}/{name}" for name in ("silver", "gold", "state", "staging")]
+    changes = IG.take_in_uploads(spark, raw, uploads, *places)
+    assert SN.snapshot(spark, places[0]).version == 1 and changes.select("source_file").distinct().count() == 4
+    merged = {r["source_file"]: r["merged_at"] for r in U.merged_uploads(spark, places[0], f"{places[2]}/merge_log").collect()}
+    for n, last in enumerate(FILES, 1):
+        so_far, got = raw.where(F.col("source_file").isin([*FILES][:n])), IG.gold_after(spark, places[2], merged[last])
+        measures = G.gold_measures(SV.silver_frame(so_far, uploads)).localCheckpoint()
+        for name, build in G.GOLD_BUILDERS.items():
+            want = build(measures)
+            assert as_multiset(got[name].collect(), want.columns) == as_multiset(want.collect(), want.columns), (last, name)
+
+
 def test_causes_of_an_empty_table(spark):
     silver = SV.silver_frame(raw_rows(spark, []), uploads_for(spark, FILES))
     causes = G.delay_cause_breakdown(G.gold_measures(silver)).collect()
