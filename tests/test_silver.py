@@ -1,6 +1,7 @@
 """Silver cleaning on hand-made raw lines."""
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -124,3 +125,9 @@ def test_silver_matches_independent_sql(spark, sf001):
     assert_same_rows(Q.silver(spark, sf001), exp,
                      ["fl_date", "airline", "fl_number", "origin", "dest", "arr_delay", "dep_delay", "cancelled",
                       "note", "airline_code", "distance", "year", "month", "day"])
+
+
+def test_typing_code_is_short_enough_to_be_compiled(spark, capsys):
+    SV.typed_flights(raw_rows(spark, [flight(source_file=A)])).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000  # the JVM interprets longer methods
